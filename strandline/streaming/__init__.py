@@ -1,0 +1,10 @@
+"""Streaming entry points.
+
+Read preparation is a bounded batch job: every input (a run's reads, a BAM
+shard set, a count-table set) is complete before work starts, and each job
+writes once. There is no event time, watermark or state that outlives a run,
+so no operator here needs Structured Streaming. Continuous arrival of new
+sequencing runs is handled by running the batch jobs per run, which the
+region writer supports through resumable, per-region commits
+(:func:`strandline.sinks.regions.resume_region_writes`).
+"""
