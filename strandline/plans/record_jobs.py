@@ -19,7 +19,7 @@ from strandline.sources.targets import load_targets
 RECORD = filters.RECORD_COLUMNS
 
 # Reference length of a CIGAR and its clips, shared by the SQL below.
-_REF_LEN = r"coalesce(list_sum(list_transform(regexp_extract_all(cigar, '(\d+)[MDN=X]', 1), x -> x::BIGINT)), 0)"
+_REF_LEN = r"coalesce(list_sum(list_transform(regexp_extract_all(cigar, '(\d+)[MDN=X]', 1), lambda x: x::BIGINT)), 0)"
 _LEAD = (
     r"coalesce(nullif(regexp_extract(cigar, '^(\d+)H', 1), '')::BIGINT, 0)"
     r" + coalesce(nullif(regexp_extract(cigar, '^(?:\d+H)?(\d+)S', 1), '')::BIGINT, 0)"
