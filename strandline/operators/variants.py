@@ -12,7 +12,8 @@ from strandline.sources.dictionary import attach_index
 
 def sort_key() -> list:
     """Dictionary order (unknown contigs last, by name), then position, REF,
-    ALT joined by ',', shard."""
+    ALT joined by ',', shard; rows equal in all of these put the higher QUAL
+    first."""
     return [
         F.col("contig_idx").asc_nulls_last(),
         F.col("contig").asc(),
@@ -20,6 +21,7 @@ def sort_key() -> list:
         F.col("ref").asc(),
         F.array_join("alt", ",").asc(),
         F.col("shard").asc(),
+        F.col("qual").desc_nulls_last(),
     ]
 
 
