@@ -3,7 +3,6 @@ broadcasts, shared folders and output guards."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -21,15 +20,23 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``limit`` rows.
 
     The row count is checked with a cheap, bounded action (``limit + 1`` rows
-    at most are counted). Beyond the bound the frame is returned unhinted and
-    Spark plans a shuffle join.
+    at most are counted); the answer is remembered per query plan, so a side
+    table used by several joins is counted once. Beyond the bound the frame
+    is returned unhinted and Spark plans a shuffle join.
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    key = (df.semanticHash(), limit)
+    fits = _SIZE_CHECKS.get(key)
+    if fits is None:
+        fits = df.limit(limit + 1).count() <= limit
+        _SIZE_CHECKS[key] = fits
+    return F.broadcast(df) if fits else df
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -87,10 +94,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     executor does not force recomputation of the whole upstream plan."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def env_flag(name: str, default: bool = False) -> bool:
-    value = os.environ.get(name)
-    if value is None:
-        return default
-    return value.strip().lower() in {"1", "true", "yes", "on"}
