@@ -28,59 +28,64 @@ def tile_genome(contigs: DataFrame, target: int = 25) -> DataFrame:
     packed length first exceeds ``L / 5``; every other contig is cut into
     ``n = ceil(length / L)`` tiles of ``size = length div n + 1`` bases,
     tile ``j`` being ``[j*(size+1), j*(size+1)+size]``. Ids start at 0.
+
+    The plan is a fold with a reset over the dictionary, so it is evaluated
+    as one ``aggregate`` over the dictionary's rows collected into a single
+    array: the dictionary is a bounded reference table (one row per contig),
+    and the plan it yields has at most ``target`` plus one row per contig.
+    The plan stays lazy; no action runs while it is built.
     """
+    target = int(target)
     d = dictionary(contigs)
-    total = d.agg(F.sum("length")).first()[0] or 0
-    unit = total // int(target)
-    if unit < 1:
-        raise ValueError(f"region size {unit} is below 1: genome {total} bases, target {target}")
-    short = d.filter(F.col("length") < unit)
-    # The packing is a fold with a reset, over the dictionary's short contigs
-    # (a bounded, broadcast-sized list), evaluated in one aggregate.
-    packed = short.agg(F.array_sort(F.collect_list(F.struct("contig_idx", "contig", "length"))).alias("cs")).select(
-        F.aggregate(
-            "cs",
-            F.struct(
-                F.lit(0).alias("id"),
-                F.lit(0).cast("long").alias("acc"),
-                F.array().cast("array<struct<region_id:int,contig:string,start:long,end:long>>").alias("out"),
-            ),
-            lambda st, c: F.struct(
-                F.when(st["acc"] + c["length"] > unit / 5.0, st["id"] + 1).otherwise(st["id"]).alias("id"),
-                F.when(st["acc"] + c["length"] > unit / 5.0, F.lit(0).cast("long"))
-                .otherwise(st["acc"] + c["length"])
-                .alias("acc"),
-                F.concat(
-                    st["out"],
-                    F.array(
-                        F.struct(
-                            st["id"].alias("region_id"),
-                            c["contig"].alias("contig"),
-                            F.lit(0).cast("long").alias("start"),
-                            (c["length"] + 1).alias("end"),
-                        )
-                    ),
-                ),
-            ),
-        ).alias("st")
+    region = "struct<region_id:int,contig:string,start:long,end:long>"
+    cs = d.agg(F.array_sort(F.collect_list(F.struct("contig_idx", "contig", "length"))).alias("cs"))
+    total = F.aggregate("cs", F.lit(0).cast("long"), lambda a, c: a + c["length"])
+    cs = cs.select("cs", F.floor(total / F.lit(target)).cast("long").alias("unit"))
+    unit = F.col("unit")
+    checked = F.when(unit >= 1, unit).otherwise(
+        F.raise_error(F.concat(F.lit("region size below 1 for target "), F.lit(str(target))))
     )
-    packed_rows = packed.select(F.explode("st.out").alias("r")).select("r.*")
-    used = packed.select((F.col("st.id") + F.when(F.col("st.acc") > 0, 1).otherwise(0)).alias("used")).first()
-    used = int(used["used"] or 0) if used is not None else 0
-    big = d.filter(F.col("length") >= unit).withColumn("n", F.ceil(F.col("length") / F.lit(unit)).cast("long"))
-    before = Window.orderBy("contig_idx").rowsBetween(Window.unboundedPreceding, -1)
-    big = big.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)).cast("long"))
-    big = big.withColumn("used", F.lit(used).cast("long"))
-    size = F.floor(F.col("length") / F.col("n")).cast("long") + 1
-    tiles = big.select(
-        "contig", "n", "first", "used", size.alias("size"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("j")
-    ).select(
-        (F.col("used") + F.col("first") + F.col("j")).cast("int").alias("region_id"),
-        "contig",
-        (F.col("j") * (F.col("size") + 1)).alias("start"),
-        (F.col("j") * (F.col("size") + 1) + F.col("size")).alias("end"),
+    cs = cs.select("cs", checked.cast("long").alias("unit"))
+
+    def pack(st, c):
+        over = st["acc"] + c["length"] > unit / 5.0
+        placed = F.struct(
+            st["id"].alias("region_id"), c["contig"].alias("contig"),
+            F.lit(0).cast("long").alias("start"), (c["length"] + 1).alias("end"),
+        )
+        return F.struct(
+            F.when(over, st["id"] + 1).otherwise(st["id"]).alias("id"),
+            F.when(over, F.lit(0).cast("long")).otherwise(st["acc"] + c["length"]).alias("acc"),
+            F.concat(st["out"], F.array(placed)).alias("out"),
+        )
+
+    packed = F.aggregate(
+        F.filter("cs", lambda c: c["length"] < unit),
+        F.struct(F.lit(0).alias("id"), F.lit(0).cast("long").alias("acc"), F.array().cast(f"array<{region}>").alias("out")),
+        pack,
     )
-    return packed_rows.unionByName(tiles).select(*PLAN_COLUMNS)
+
+    def tile(st, c):
+        n = F.ceil(c["length"] / unit).cast("long")
+        size = F.floor(c["length"] / n).cast("long") + 1
+        tiles = F.transform(
+            F.sequence(F.lit(0).cast("long"), n - 1),
+            lambda j: F.struct(
+                (st["next"] + j).cast("int").alias("region_id"), c["contig"].alias("contig"),
+                (j * (size + 1)).alias("start"), (j * (size + 1) + size).alias("end"),
+            ),
+        )
+        return F.struct((st["next"] + n).cast("int").alias("next"), F.concat(st["out"], tiles).alias("out"))
+
+    def with_tiles(p):
+        used = p["id"] + F.when(p["acc"] > 0, 1).otherwise(0)
+        return F.aggregate(
+            F.filter("cs", lambda c: c["length"] >= unit),
+            F.struct(used.cast("int").alias("next"), p["out"].alias("out")),
+            tile,
+        )
+
+    return cs.select(F.explode(with_tiles(packed)["out"]).alias("r")).select("r.*").select(*PLAN_COLUMNS)
 
 
 def regions_from_targets(targets: DataFrame, contigs: DataFrame, overlap: int = 100_000) -> DataFrame:

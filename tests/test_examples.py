@@ -25,8 +25,8 @@ def test_tile_genome_packs_and_tiles(spark):
 def test_tile_genome_rejects_tiny_unit(spark):
     import pytest
 
-    with pytest.raises(ValueError):
-        regions.tile_genome(contigs(spark, [("c", 3)]), 10)
+    with pytest.raises(Exception, match="region size below 1"):
+        regions.tile_genome(contigs(spark, [("c", 3)]), 10).collect()
 
 
 def test_route_reads_end_points(spark):
