@@ -71,11 +71,16 @@ def fastq_to_region_alignments(
     recs = aligned_records(reads33, cands).withColumn("read_group", F.lit(rg["id"])).withColumn(
         "tags", F.array().cast("array<struct<tag:string,type:string,value:string>>")
     )
+    # The aligned records are a stage boundary: written once, then every
+    # later step (encodings, preparation, counters) reads the table instead
+    # of re-running the alignment.
+    write_table(recs, f"{out}/aligned")
+    recs = spark.read.parquet(f"{out}/aligned")
     rg_table = read_group_row(spark, **rg)
     tgt = target if target is not None else pipelines._target(spark, folder, None)
     plan = pipelines.plan_for(contigs, int(tgt))
     prep = pipelines.prepare_alignments(recs, contigs, rg_table, plan, keep_split)
-    written = pipelines.write_prepared(prep, contigs, rg_table, out)
+    written = pipelines.write_prepared(prep, contigs, rg_table, out, fresh=False)
     write_table(fastq_quarantine(raw), f"{out}/fastq_quarantine")
     write_table(rg_table, f"{out}/read_groups")
     return written.select(*pipelines.PREPARED_COLUMNS)
@@ -98,12 +103,12 @@ def align_only_routed(
     refuse_existing(spark, out)
     contigs = load(spark, folder, "contigs")
     reads, cands = _aligned(spark, folder)
-    recs = aligned_records(reads, cands).persist()
+    write_table(aligned_records(reads, cands), f"{out}/aligned")
+    recs = spark.read.parquet(f"{out}/aligned")
     tgt = target if target is not None else pipelines._target(spark, folder, None)
     plan = regions.tile_genome(contigs, int(tgt))
     kept = filters.filter_pairs(recs, contigs, keep_split)
     routed = regions.route_pairs(kept, plan, contigs).select(*ALIGN_ONLY_COLUMNS)
     write_table(routed, f"{out}/routed")
     write_table(stats.read_stats(recs, contigs, plan, keep_split), f"{out}/read_stats")
-    recs.unpersist()
     return spark.read.parquet(f"{out}/routed")

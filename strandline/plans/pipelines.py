@@ -64,11 +64,14 @@ def prepare_alignments(
     return Prepared(routed.select(*PREPARED_COLUMNS), plan, rejects, metrics, counters)
 
 
-def write_prepared(prep: Prepared, contigs: DataFrame, read_groups: DataFrame | None, path: str) -> DataFrame:
+def write_prepared(prep: Prepared, contigs: DataFrame, read_groups: DataFrame | None, path: str, fresh: bool = True) -> DataFrame:
     """Write region outputs plus the plan, quarantine, metrics and counters
-    under ``path`` (which must not exist); returns the records read back."""
+    under ``path``; returns the records read back. With ``fresh`` (the
+    default) ``path`` must not exist; otherwise each part's own folder must
+    not exist."""
     spark = prep.records.sparkSession
-    refuse_existing(spark, path)
+    if fresh:
+        refuse_existing(spark, path)
     records = prep.records.persist()
     out = region_sink.write_region_files(records, contigs, f"{path}/regions", read_groups)
     write_table(prep.plan, f"{path}/region_plan")
