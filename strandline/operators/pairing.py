@@ -36,7 +36,7 @@ def proper_placements(cands: DataFrame, max_insert: int = DEFAULT_MAX_INSERT) ->
         F.col("length").alias("l2"),
         F.explode(F.array(*[F.floor(F.col("pos") / max_insert) + d for d in (-1, 0, 1)])).alias("bin"),
     )
-    pairs = one.join(two, ["file", "frag", "contig_idx", "bin"], "inner")
+    pairs = one.join(two.hint("merge"), ["file", "frag", "contig_idx", "bin"], "inner")
     fwd_pos = F.when(F.col("r1"), F.col("p2")).otherwise(F.col("p1"))
     rev_pos = F.when(F.col("r1"), F.col("p1")).otherwise(F.col("p2"))
     left = F.least("p1", "p2")
@@ -69,7 +69,7 @@ def pair_alignments(placed: DataFrame, cands: DataFrame, max_insert: int = DEFAU
     reversed qualities, as SAM does.
     """
     best = proper_placements(cands, max_insert)
-    p = placed.withColumn("frag", F.floor(F.col("ordinal") / 2)).join(best, ["file", "frag"], "left")
+    p = placed.withColumn("frag", F.floor(F.col("ordinal") / 2)).join(best.hint("merge"), ["file", "frag"], "left")
     is_pair = F.col("mate").isin(1, 2)
     use_proper = is_pair & F.col("pl").isNotNull()
     mine = F.when(F.col("mate") == 1, F.struct(F.col("pl.p1").alias("pos"), F.col("pl.r1").alias("reverse"))).otherwise(
