@@ -69,6 +69,12 @@ def write_sam_text(spark: SparkSession, folder: str, output: str | None = None)
     )
 
 
+WRITE_INTERVALS_SQL = """
+SELECT t.line_no, t.contig || chr(9) || t.start::VARCHAR || chr(9) || t."end"::VARCHAR AS line
+FROM targets t JOIN contigs c ON t.contig = c.contig WHERE t."end" > t.start
+"""
+
+
 def write_intervals(spark: SparkSession, folder: str, style: str = "bed", output: str | None = None) -> DataFrame:
     """Capture targets exported as BED lines or a contig:start-end list."""
     t = load_targets(load(spark, folder, "targets"), load(spark, folder, "contigs"))

@@ -124,6 +124,33 @@ def detect_quality_encoding(spark: SparkSession, folder: str) -> DataFrame:
     return qualities.detect_quality_encoding(_aln(spark, folder))
 
 
+_ENCODINGS_SQL = """
+SELECT read_group, max((SELECT max(ascii(c)) FROM unnest(string_split(qual, '')) t(c))) - 33 > 60 AS is64
+FROM alignments GROUP BY read_group
+"""
+
+FIX_QUALITIES_SQL = f"""
+WITH enc AS ({_ENCODINGS_SQL})
+SELECT a.name, a.flag, a.contig, a.pos, a.mapq, a.cigar, a.mate_contig, a.mate_pos, a.tlen, a.seq,
+       CASE WHEN e.is64 AND a.qual IS NOT NULL
+            THEN (SELECT string_agg(chr(ascii(c) - 31), '' ORDER BY i) FROM unnest(string_split(a.qual, '')) WITH ORDINALITY t(c, i))
+            ELSE a.qual END AS qual,
+       a.read_group
+FROM alignments a JOIN enc e ON a.read_group IS NOT DISTINCT FROM e.read_group
+WHERE NOT (coalesce(e.is64, false) AND a.qual IS NOT NULL AND regexp_matches(a.qual, '[!-?]'))
+"""
+
+QUARANTINE_BAD_QUALITIES_SQL = f"""
+WITH enc AS ({_ENCODINGS_SQL})
+SELECT a.name, a.flag, a.read_group,
+       CASE WHEN a.seq IS NOT NULL AND a.qual IS NOT NULL AND length(a.seq) <> length(a.qual) THEN 'length_mismatch'
+            ELSE 'negative_quality' END AS reason
+FROM alignments a JOIN enc e ON a.read_group IS NOT DISTINCT FROM e.read_group
+WHERE (a.seq IS NOT NULL AND a.qual IS NOT NULL AND length(a.seq) <> length(a.qual))
+   OR (coalesce(e.is64, false) AND a.qual IS NOT NULL AND regexp_matches(a.qual, '[!-?]'))
+"""
+
+
 def fix_qualities(spark: SparkSession, folder: str) -> DataFrame:
     """Records with Phred+64 groups converted to Phred+33; unconvertible
     records are left out."""
@@ -135,6 +162,16 @@ def quarantine_bad_qualities(spark: SparkSession, folder: str) -> DataFrame:
     return qualities.quarantine_bad_qualities(_aln(spark, folder)).select("name", "flag", "read_group", "reason")
 
 
+DECODE_QUALITIES_SQL = f"""
+WITH f AS ({FIX_QUALITIES_SQL}),
+q AS (SELECT f.read_group, ascii(c) - 33 AS v FROM f, unnest(string_split(f.qual, '')) t(c) WHERE f.qual IS NOT NULL)
+SELECT g.read_group, coalesce(count(q.v), 0)::BIGINT AS bases, avg(q.v) AS mean_quality,
+       (count(q.v) FILTER (WHERE q.v >= 30))::DOUBLE / nullif(count(q.v), 0) AS q30_fraction
+FROM (SELECT DISTINCT read_group FROM f) g LEFT JOIN q ON g.read_group IS NOT DISTINCT FROM q.read_group
+GROUP BY g.read_group
+"""
+
+
 def decode_qualities(spark: SparkSession, folder: str) -> DataFrame:
     """Quality summary per read group after conversion to Phred+33."""
     return qualities.decode_qualities(qualities.fix_qualities(_aln(spark, folder)))
@@ -145,6 +182,12 @@ def clean_alignments(spark: SparkSession, folder: str) -> DataFrame:
     return clean.clean_alignments(_aln(spark, folder), _contigs(spark, folder)).select(*RECORD)
 
 
+SET_READ_GROUP_SQL = """
+SELECT name, flag, contig, pos, mapq, cigar, mate_contig, mate_pos, tlen, seq, qual, 'GROUP1' AS read_group
+FROM alignments
+"""
+
+
 def set_read_group(
     spark: SparkSession,
     folder: str,
@@ -205,6 +248,37 @@ def covered_intervals(spark: SparkSession, folder: str, gap: int = 51) -> DataFr
     return islands.covered_intervals(_aln(spark, folder), _contigs(spark, folder), gap)
 
 
+PAD_AND_MERGE_SQL = f"""
+WITH iv AS ({COVERED_INTERVALS_SQL}),
+m AS (
+  SELECT *, CASE WHEN max("end") OVER w IS NULL OR start - 301 >= max("end") OVER w THEN 1 ELSE 0 END AS brk
+  FROM iv WINDOW w AS (PARTITION BY contig ORDER BY start, "end" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+g AS (SELECT *, sum(brk) OVER (PARTITION BY contig ORDER BY start, "end" ROWS UNBOUNDED PRECEDING) AS grp FROM m)
+SELECT contig, greatest(min(start) - 301, 1) AS start, max("end") AS "end" FROM g GROUP BY contig, grp
+"""
+
+FORMAT_INTERVALS_SQL = f"""
+SELECT contig, start, contig || chr(9) || (start - 1)::VARCHAR || chr(9) || "end"::VARCHAR AS bed,
+       contig || ':' || start::VARCHAR || '-' || "end"::VARCHAR AS list
+FROM ({COVERED_INTERVALS_SQL})
+"""
+
+INTERSECT_TARGETS_SQL = f"""
+WITH iv AS ({COVERED_INTERVALS_SQL}),
+t AS (SELECT t.line_no, t.contig, t.start + 1 AS start, t."end" FROM targets t JOIN contigs c ON t.contig = c.contig WHERE t."end" > t.start)
+SELECT t.line_no, t.contig, greatest(t.start, iv.start) AS start, least(t."end", iv."end") AS "end"
+FROM t JOIN iv ON t.contig = iv.contig AND t.start <= iv."end" AND iv.start <= t."end"
+"""
+
+FILTER_KNOWN_SITES_SQL = f"""
+WITH m AS ({PAD_AND_MERGE_SQL})
+SELECT k.line_no, k.contig, c.contig_idx, k.pos, k.id, k.ref, k.alt
+FROM known_sites k JOIN contigs c ON k.contig = c.contig
+WHERE EXISTS (SELECT 1 FROM m WHERE m.contig = k.contig AND k.pos BETWEEN m.start AND m."end")
+"""
+
+
 def pad_and_merge(spark: SparkSession, folder: str, pad: int = 301) -> DataFrame:
     """Covered islands padded on the left and merged."""
     return islands.pad_and_merge(covered_intervals(spark, folder), pad)

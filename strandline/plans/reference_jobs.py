@@ -70,6 +70,21 @@ def load_junctions(spark: SparkSession, folder: str) -> DataFrame:
     return _load_junctions(load(spark, folder, "splice_junctions"), load(spark, folder, "contigs"))
 
 
+def _rg_field(key: str) -> str:
+    pattern = "\\t(?i:" + key + "):([^\\t]*)"
+    return f"CASE WHEN regexp_matches(header_line, '{pattern}') THEN regexp_extract(header_line, '{pattern}', 1) END"
+
+
+PARSE_READ_GROUPS_SQL = f"""
+WITH p AS (
+  SELECT {_rg_field("ID")} AS id, {_rg_field("LB")} AS library, {_rg_field("PL")} AS platform,
+         {_rg_field("PU")} AS unit, {_rg_field("SM")} AS sample
+  FROM read_groups
+)
+SELECT *, concat_ws(' ', 'ID:' || id, 'LB:' || library, 'PL:' || platform, 'PU:' || unit, 'SM:' || sample) AS text FROM p
+"""
+
+
 def parse_read_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Read-group header lines parsed into their five fields."""
     return _parse_read_groups(load(spark, folder, "read_groups"))
@@ -80,6 +95,17 @@ def tile_genome(spark: SparkSession, folder: str, target: int = 25) -> DataFrame
     return _tile_genome(load(spark, folder, "contigs"), target)
 
 
+REGIONS_FROM_TARGETS_SQL = """
+WITH t AS (
+  SELECT t.line_no, t.contig, c.contig_idx, c.length, t."end" + 1 AS e FROM targets t JOIN contigs c ON t.contig = c.contig
+)
+SELECT (row_number() OVER (ORDER BY contig_idx, e, line_no) - 1)::INTEGER AS region_id, contig,
+       coalesce(lag(e) OVER w - 100000, 0) AS start,
+       CASE WHEN lead(e) OVER w IS NULL THEN length ELSE e END AS "end"
+FROM t WINDOW w AS (PARTITION BY contig_idx ORDER BY e, line_no)
+"""
+
+
 def regions_from_targets(spark: SparkSession, folder: str, overlap: int = 100_000) -> DataFrame:
     """One overlapping region per target line."""
     return _regions_from_targets(load(spark, folder, "targets"), load(spark, folder, "contigs"), overlap)

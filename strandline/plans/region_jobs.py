@@ -80,12 +80,97 @@ SELECT h.region_id, r.name, r.flag, r.contig, r.pos FROM hits h JOIN recs r USIN
 
 ROUTE_PAIRS_SQL = _ROUTE_PAIRS_SQL
 
+# Routed rows with every record column, for the per-region oracles.
+_ROUTED_RECORDS_SQL = _ROUTE_PAIRS_SQL.replace(
+    "SELECT h.region_id, r.name, r.flag, r.contig, r.pos FROM hits h", "SELECT h.region_id, r.* FROM hits h"
+)
+
+ROUTE_READS_SQL = f"""
+WITH plan AS ({TILE_GENOME_SQL}),
+recs AS (
+  SELECT row_number() OVER () AS rid, a.* FROM alignments a JOIN contigs c ON a.contig = c.contig
+  WHERE a.flag & 4 = 0
+),
+probes AS (
+  SELECT rid, contig AS pc, pos AS p FROM recs WHERE pos IS NOT NULL
+  UNION ALL SELECT rid, contig, pos + coalesce(length(seq), 0) FROM recs WHERE pos IS NOT NULL
+),
+firsts AS (
+  SELECT pr.rid, pr.p, arg_min(pl.region_id, pl.start * 1000000 + pl.region_id) AS region_id,
+         arg_min(pl.start, pl.start * 1000000 + pl.region_id) AS rstart
+  FROM probes pr JOIN plan pl ON pl.contig = pr.pc AND pl."end" >= pr.p
+  GROUP BY pr.rid, pr.p, pr.pc
+),
+hits AS (SELECT DISTINCT rid, region_id FROM firsts WHERE rstart <= p)
+SELECT h.region_id, r.name, r.flag, r.contig, r.pos FROM hits h JOIN recs r USING (rid)
+"""
+
+_REF_LEN = r"coalesce(list_sum(list_transform(regexp_extract_all(cigar, '(\d+)[MDN=X]', 1), lambda x: x::BIGINT)), 0)"
+
+REGION_ISLANDS_SQL = f"""
+WITH routed AS ({_ROUTED_RECORDS_SQL}),
+spans AS (
+  SELECT r.region_id, r.contig, r.pos AS s, r.pos + {_REF_LEN} - 1 AS e
+  FROM routed r JOIN contigs c ON r.contig = c.contig WHERE r.pos IS NOT NULL
+),
+m AS (
+  SELECT *, CASE WHEN max(e) OVER w IS NULL OR s > max(e) OVER w + 51 THEN 1 ELSE 0 END AS brk
+  FROM spans WINDOW w AS (PARTITION BY region_id, contig ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+g AS (SELECT *, sum(brk) OVER (PARTITION BY region_id, contig ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS grp FROM m)
+SELECT region_id, contig, min(s) AS start, max(e) AS "end", count(*) AS records FROM g GROUP BY region_id, contig, grp
+"""
+
+TARGETS_IN_COVERED_REGIONS_SQL = f"""
+WITH iv AS ({REGION_ISLANDS_SQL}),
+t AS (SELECT t.line_no, t.contig, t.start + 1 AS start, t."end" FROM targets t JOIN contigs c ON t.contig = c.contig WHERE t."end" > t.start)
+SELECT iv.region_id, t.line_no, t.contig, greatest(t.start, iv.start) AS start, least(t."end", iv."end") AS "end"
+FROM t JOIN iv ON t.contig = iv.contig AND t.start <= iv."end" AND iv.start <= t."end"
+"""
+
+KNOWN_SITES_PER_REGION_SQL = f"""
+WITH iv AS ({REGION_ISLANDS_SQL}),
+m AS (
+  SELECT *, CASE WHEN max("end") OVER w IS NULL OR start - 301 >= max("end") OVER w THEN 1 ELSE 0 END AS brk
+  FROM iv WINDOW w AS (PARTITION BY region_id, contig ORDER BY start, "end" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+g AS (SELECT *, sum(brk) OVER (PARTITION BY region_id, contig ORDER BY start, "end" ROWS UNBOUNDED PRECEDING) AS grp FROM m),
+merged AS (SELECT region_id, contig, greatest(min(start) - 301, 1) AS start, max("end") AS "end" FROM g GROUP BY region_id, contig, grp)
+SELECT DISTINCT m.region_id, k.line_no, k.contig, k.pos, k.ref, k.alt
+FROM known_sites k JOIN contigs c ON k.contig = c.contig
+JOIN merged m ON m.contig = k.contig AND k.pos BETWEEN m.start AND m."end"
+"""
+
+
 REGION_LOAD_SQL = f"""
 WITH routed AS ({_ROUTE_PAIRS_SQL})
 SELECT region_id, count(*) AS records, sum(count(*)) OVER ()::BIGINT AS total FROM routed GROUP BY region_id
 """
 
 
+READ_STATS_SQL = f"""
+WITH routed AS ({_ROUTE_PAIRS_SQL}),
+flags AS (
+  SELECT a.flag, c.contig_idx AS ci, m.contig_idx AS mi FROM alignments a
+  LEFT JOIN contigs c ON a.contig = c.contig LEFT JOIN contigs m ON a.mate_contig = m.contig
+)
+SELECT count(*) AS input,
+       count(*) FILTER (WHERE flag & 4 = 0 AND (ci IS NOT NULL OR mi IS NOT NULL)) AS kept,
+       count(*) FILTER (WHERE flag & 4 <> 0) AS unmapped,
+       count(*) - count(*) FILTER (WHERE flag & 4 <> 0) - count(*) FILTER (WHERE flag & 4 = 0 AND (ci IS NOT NULL OR mi IS NOT NULL)) AS dropped_split,
+       (SELECT count(*) FROM routed) AS routed,
+       count(*) FILTER (WHERE flag & 4 = 0 AND (ci IS NOT NULL OR mi IS NOT NULL)) - (SELECT count(DISTINCT rid) FROM ({_ROUTE_PAIRS_SQL.replace("SELECT h.region_id, r.name", "SELECT h.rid, h.region_id, r.name")})) AS unrouted
+FROM flags
+"""
+
+ESTIMATE_COVERAGE_SQL = r"""
+WITH v AS (SELECT seq FROM reads WHERE header LIKE '@%' AND plus LIKE '+%' AND length(seq) > 0 AND length(seq) = length(qual)),
+b AS (SELECT coalesce(sum(length(seq)), 0)::BIGINT AS bases FROM v),
+g AS (SELECT sum(length)::BIGINT AS genome FROM contigs)
+SELECT bases, genome, bases / genome AS coverage, floor(25.2 * greatest(1.0, bases / genome))::INTEGER AS target FROM b, g
+"""
+
+
 def _plan(spark, folder, target=DEFAULT_TARGET):
     return regions.tile_genome(load(spark, folder, "contigs"), target)
 

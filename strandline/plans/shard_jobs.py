@@ -157,6 +157,12 @@ def merge_junctions(spark: SparkSession, folder: str, distinct: bool = False) ->
     return counts.merge_junctions(load(spark, folder, "splice_junctions"), distinct)
 
 
+SPLICE_OVERHANG_SQL = """
+SELECT max(length(seq))::INTEGER AS longest, coalesce(max(length(seq)) - 1, 100)::INTEGER AS overhang
+FROM reads WHERE header LIKE '@%' AND plus LIKE '+%' AND length(seq) > 0 AND length(seq) = length(qual)
+"""
+
+
 def splice_overhang(spark: SparkSession, folder: str) -> DataFrame:
     """Longest read length minus one (100 without reads)."""
     return counts.splice_overhang(ingest_fastq(load(spark, folder, "reads")))

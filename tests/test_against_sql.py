@@ -30,6 +30,24 @@ CASES = [
     (shard_jobs.combine_count_shards, shard_jobs.COMBINE_COUNT_SHARDS_SQL),
     (shard_jobs.merge_junctions, shard_jobs.MERGE_JUNCTIONS_SQL),
     (read_jobs.ingest_fastq, read_jobs.INGEST_FASTQ_SQL),
+    (read_jobs.write_intervals, read_jobs.WRITE_INTERVALS_SQL),
+    (record_jobs.fix_qualities, record_jobs.FIX_QUALITIES_SQL),
+    (record_jobs.quarantine_bad_qualities, record_jobs.QUARANTINE_BAD_QUALITIES_SQL),
+    (record_jobs.set_read_group, record_jobs.SET_READ_GROUP_SQL),
+    (record_jobs.pad_and_merge, record_jobs.PAD_AND_MERGE_SQL),
+    (record_jobs.format_intervals, record_jobs.FORMAT_INTERVALS_SQL),
+    (record_jobs.intersect_targets, record_jobs.INTERSECT_TARGETS_SQL),
+    (record_jobs.filter_known_sites, record_jobs.FILTER_KNOWN_SITES_SQL),
+    (record_jobs.decode_qualities, record_jobs.DECODE_QUALITIES_SQL),
+    (region_jobs.read_stats, region_jobs.READ_STATS_SQL),
+    (region_jobs.estimate_coverage, region_jobs.ESTIMATE_COVERAGE_SQL),
+    (shard_jobs.splice_overhang, shard_jobs.SPLICE_OVERHANG_SQL),
+    (region_jobs.route_reads, region_jobs.ROUTE_READS_SQL),
+    (region_jobs.region_islands, region_jobs.REGION_ISLANDS_SQL),
+    (region_jobs.targets_in_covered_regions, region_jobs.TARGETS_IN_COVERED_REGIONS_SQL),
+    (region_jobs.known_sites_per_region, region_jobs.KNOWN_SITES_PER_REGION_SQL),
+    (reference_jobs.regions_from_targets, reference_jobs.REGIONS_FROM_TARGETS_SQL),
+    (reference_jobs.parse_read_groups, reference_jobs.PARSE_READ_GROUPS_SQL),
 ]
 
 
