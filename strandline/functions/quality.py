@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType
 
 # Printable quality characters from '!' (code 33) to '~' (code 126). Phred+64
 # text shifted down by 31 maps each character onto the Phred+33 character of
@@ -22,8 +26,9 @@ def phred(qual) -> Column:
 
 
 def max_code(qual) -> Column:
-    """Largest character code in the string (null for null or empty)."""
-    return F.array_max(F.transform(F.split(_col(qual), ""), lambda ch: F.ascii(ch)))
+    """Largest character code in the string (null for null or empty). The
+    largest one-character string is the character with the largest code."""
+    return F.ascii(F.array_max(F.split(_col(qual), "")))
 
 
 def min_code(qual) -> Column:
@@ -47,10 +52,31 @@ def shift_phred64(qual) -> Column:
     return F.translate(_col(qual), _PHRED64_FROM, _PHRED64_TO)
 
 
+@pandas_udf(LongType())
+def _score_sums(qual: pd.Series, minimum: pd.Series) -> pd.Series:
+    """Per string: sum of (code - 33) over characters whose score is at least
+    the row's minimum; one vectorised pass over the batch's bytes."""
+    out = np.zeros(len(qual), dtype=np.int64)
+    ok = qual.notna().to_numpy()
+    if not ok.any():
+        return pd.Series(out)
+    q = qual[ok].astype(str)
+    lens = q.str.len().to_numpy()
+    codes = np.frombuffer("".join(q).encode("latin-1", "replace"), dtype=np.uint8).astype(np.int64) - 33
+    row_min = np.repeat(minimum[ok].to_numpy().astype(np.int64), lens)
+    vals = np.where(codes >= row_min, codes, 0)
+    starts = np.concatenate(([0], np.cumsum(lens)[:-1]))
+    sums = np.zeros(len(lens), dtype=np.int64)
+    nz = lens > 0
+    if nz.any():
+        sums[nz] = np.add.reduceat(vals, starts[nz])
+    out[ok] = sums
+    return pd.Series(out)
+
+
 def score_sum(qual, minimum: int) -> Column:
-    """Sum of decoded Phred+33 scores that are at least ``minimum``."""
-    return F.aggregate(
-        phred(qual),
-        F.lit(0).cast("long"),
-        lambda acc, q: acc + F.when(q >= minimum, q).otherwise(F.lit(0)).cast("long"),
-    )
+    """Sum of decoded Phred+33 scores that are at least ``minimum`` (null
+    quality strings give null). Runs as a vectorised Arrow UDF: a lambda
+    over every base would be interpreted per character."""
+    q = _col(qual)
+    return F.when(q.isNotNull(), _score_sums(q, F.lit(minimum)))
