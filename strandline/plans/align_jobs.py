@@ -21,12 +21,12 @@ def _aligned(spark, folder, max_mismatches=align.DEFAULT_MISMATCHES):
     longest = reads.agg(F.max(F.length("seq"))).first()[0] or 1
     idx = align.SeedIndex(genome, contigs, k, int(longest))
     cands = align.candidates(reads, idx, max_mismatches)
-    return reads, cands
+    return reads, cands, idx
 
 
 def align_reads(spark: SparkSession, folder: str, max_mismatches: int = align.DEFAULT_MISMATCHES) -> DataFrame:
     """Best ungapped placement of every valid read."""
-    reads, cands = _aligned(spark, folder, max_mismatches)
+    reads, cands, _ = _aligned(spark, folder, max_mismatches)
     best = align.best_placements(reads, cands)
     return best.select("file", "ordinal", "name", "mate", "contig", "pos", "reverse", "mismatches", "mapq", "cigar")
 
@@ -38,7 +38,7 @@ def aligned_records(reads: DataFrame, cands: DataFrame, max_insert: int = pairin
 
 def pair_alignments(spark: SparkSession, folder: str, max_insert: int = pairing.DEFAULT_MAX_INSERT) -> DataFrame:
     """Mate-consistent placements with SAM flags and mate fields."""
-    reads, cands = _aligned(spark, folder)
+    reads, cands, _ = _aligned(spark, folder)
     return aligned_records(reads, cands, max_insert).select(*pairing.ALIGNED_COLUMNS)
 
 
@@ -66,7 +66,7 @@ def fastq_to_region_alignments(
     refuse_existing(spark, out)
     raw = load(spark, folder, "reads")
     contigs = load(spark, folder, "contigs")
-    reads, cands = _aligned(spark, folder)
+    reads, cands, idx = _aligned(spark, folder)
     reads33 = phred33_reads(reads)
     recs = aligned_records(reads33, cands).withColumn("read_group", F.lit(rg["id"])).withColumn(
         "tags", F.array().cast("array<struct<tag:string,type:string,value:string>>")
@@ -75,6 +75,7 @@ def fastq_to_region_alignments(
     # later step (encodings, preparation, counters) reads the table instead
     # of re-running the alignment.
     write_table(recs, f"{out}/aligned")
+    idx.release()
     recs = spark.read.parquet(f"{out}/aligned")
     rg_table = read_group_row(spark, **rg)
     tgt = target if target is not None else pipelines._target(spark, folder, None)
@@ -102,8 +103,9 @@ def align_only_routed(
     out = output or fresh_output(spark, "align-only")
     refuse_existing(spark, out)
     contigs = load(spark, folder, "contigs")
-    reads, cands = _aligned(spark, folder)
+    reads, cands, idx = _aligned(spark, folder)
     write_table(aligned_records(reads, cands), f"{out}/aligned")
+    idx.release()
     recs = spark.read.parquet(f"{out}/aligned")
     tgt = target if target is not None else pipelines._target(spark, folder, None)
     plan = regions.tile_genome(contigs, int(tgt))
