@@ -79,6 +79,7 @@ def write_prepared(prep: Prepared, contigs: DataFrame, read_groups: DataFrame |
     write_table(prep.duplicate_metrics, f"{path}/duplicate_metrics")
     write_table(prep.read_stats, f"{path}/read_stats")
     records.unpersist()
+    duplicates.release_cached()
     return out
 
 
