@@ -116,7 +116,9 @@ def write_region_files(spark: SparkSession, folder: str, output: str | None = No
     rg = load(spark, folder, "read_groups")
     plan = plan_for(contigs, _target(spark, folder, None))
     prep = prepare_alignments(load(spark, folder, "alignments"), contigs, rg, plan)
-    return region_sink.write_region_files(prep.records, contigs, output or fresh_output(spark, "regions"), rg)
+    out = region_sink.write_region_files(prep.records, contigs, output or fresh_output(spark, "regions"), rg)
+    duplicates.release_cached()
+    return out
 
 
 def merge_region_outputs(records: DataFrame, distinct: bool = False) -> DataFrame:
