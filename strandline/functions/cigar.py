@@ -16,9 +16,11 @@ def _col(c) -> Column:
 
 
 def _sum_lengths(cigar, ops: str) -> Column:
-    """Sum of the lengths of all items whose operation is in ``ops``."""
+    """Sum of the lengths of all items whose operation is in ``ops`` (0 for
+    a missing CIGAR, which describes no operation)."""
     lengths = F.regexp_extract_all(_col(cigar), F.lit(rf"(\d+)[{ops}]"), 1)
-    return F.aggregate(lengths, F.lit(0).cast("long"), lambda acc, x: acc + x.cast("long"))
+    total = F.aggregate(lengths, F.lit(0).cast("long"), lambda acc, x: acc + x.cast("long"))
+    return F.coalesce(total, F.lit(0).cast("long"))
 
 
 def reference_length(cigar) -> Column:
