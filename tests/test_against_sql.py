@@ -56,6 +56,16 @@ def test_job_matches_sql(spark, sf001, job, sql):
     assert rows(job(spark, sf001)) == sql_rows(duck(sf001), sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql):
+    """The same statements over the small tables with nulls, repeated rows
+    and repeated keys."""
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    assert rows(job(spark, odd)) == sql_rows(duck(odd), sql)
+
+
 def test_minimum_slice_small_scale(spark, sf0001):
     got = rows(region_jobs.region_load(spark, sf0001))
     assert got == sql_rows(duck(sf0001), region_jobs.REGION_LOAD_SQL)
