@@ -211,6 +211,67 @@ def stamped_read_groups(spark: SparkSession, **rg) -> DataFrame:
     return read_group_row(spark, **rg)
 
 
+_LB = "\\t(?i:LB):([^\\t]*)"
+
+_DUPLICATE_CTES = f"""
+WITH rgl AS (
+  SELECT id AS rg, coalesce(CASE WHEN regexp_matches(header_line, '{_LB}') THEN regexp_extract(header_line, '{_LB}', 1) END, id) AS library
+  FROM read_groups
+),
+a AS (SELECT row_number() OVER () AS rid, * FROM alignments),
+p AS (
+  SELECT a.rid, a.name, a.flag, a.contig, a.pos, a.cigar, r.library,
+         {{'c': a.contig,
+           'a': CASE WHEN a.flag & 16 <> 0 THEN a.pos + {_REF_LEN} - 1 + {_TRAIL} ELSE a.pos - ({_LEAD}) END,
+           'r': a.flag & 16 <> 0}} AS e,
+         coalesce((SELECT sum(ascii(c) - 33) FROM unnest(string_split(a.qual, '')) t(c) WHERE ascii(c) - 33 >= 15), 0) AS score
+  FROM a LEFT JOIN rgl r ON a.read_group = r.rg
+  WHERE a.flag & 2308 = 0 AND a.contig IS NOT NULL AND a.pos IS NOT NULL AND a.cigar IS NOT NULL
+),
+names AS (
+  SELECT name,
+         max(CASE WHEN flag & 64 <> 0 THEN {{'e': e, 's': score, 'l': library}} END) AS m1,
+         max(CASE WHEN flag & 128 <> 0 THEN {{'e': e, 's': score, 'l': library}} END) AS m2
+  FROM p GROUP BY name
+),
+p2 AS (SELECT p.*, n.m1, n.m2, n.m1 IS NOT NULL AND n.m2 IS NOT NULL AS pair FROM p JOIN names n USING (name)),
+pairs AS (
+  SELECT DISTINCT name, m1.l AS library,
+         CASE WHEN m1.e <= m2.e THEN m1.e ELSE m2.e END AS lo,
+         CASE WHEN m1.e <= m2.e THEN m2.e ELSE m1.e END AS hi,
+         m1.s + m2.s AS score
+  FROM p2 WHERE pair AND flag & 64 <> 0
+),
+pair_win AS (
+  SELECT name FROM (
+    SELECT name, row_number() OVER (PARTITION BY library, lo, hi ORDER BY score DESC, name) AS rn FROM pairs
+  ) WHERE rn = 1
+),
+pair_ends AS (SELECT DISTINCT m1.l AS library, e FROM p2 WHERE pair),
+frags AS (SELECT * FROM p2 WHERE NOT pair),
+frag_win AS (
+  SELECT name, flag, pos, cigar FROM (
+    SELECT f.*, row_number() OVER (PARTITION BY f.library, f.e ORDER BY f.score DESC, f.name, f.flag, f.pos, f.cigar) AS rn
+    FROM frags f
+    WHERE NOT EXISTS (SELECT 1 FROM pair_ends pe WHERE pe.library IS NOT DISTINCT FROM f.library AND pe.e = f.e)
+  ) WHERE rn = 1
+),
+dup AS (
+  SELECT p2.rid,
+         CASE WHEN p2.pair THEN p2.name NOT IN (SELECT name FROM pair_win)
+              ELSE NOT EXISTS (SELECT 1 FROM frag_win w WHERE w.name = p2.name AND w.flag = p2.flag AND w.pos = p2.pos AND w.cigar = p2.cigar)
+         END AS d
+  FROM p2
+)
+"""
+
+MARK_DUPLICATES_SQL = _DUPLICATE_CTES + """
+SELECT a.name, ((a.flag & ~1024) | CASE WHEN coalesce(dup.d, false) THEN 1024 ELSE 0 END)::INTEGER AS flag,
+       a.contig, a.pos, a.read_group, coalesce(dup.d, false) AS duplicate
+FROM a LEFT JOIN dup USING (rid)
+"""
+
+
 def mark_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every record with duplicates flagged (bit 1024)."""
     rg = parse_read_groups(load(spark, folder, "read_groups"))
@@ -218,6 +279,27 @@ def mark_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("name", "flag", "contig", "pos", "read_group", ((F.col("flag").bitwiseAND(F.lit(1024))) != 0).alias("duplicate"))
 
 
+DUPLICATE_METRICS_SQL = _DUPLICATE_CTES + """
+, units AS (
+  SELECT DISTINCT m1.l AS library, name, 1 AS is_pair, NULL::INTEGER AS flag, NULL::BIGINT AS pos, NULL AS cigar,
+         name NOT IN (SELECT name FROM pair_win) AS d
+  FROM p2 WHERE pair AND flag & 64 <> 0
+  UNION
+  SELECT DISTINCT f.library, f.name, 0, f.flag, f.pos, f.cigar,
+         NOT EXISTS (SELECT 1 FROM frag_win w WHERE w.name = f.name AND w.flag = f.flag AND w.pos = f.pos AND w.cigar = f.cigar)
+  FROM frags f
+), m AS (
+  SELECT library,
+         count(*) FILTER (WHERE is_pair = 1) AS pairs, count(*) FILTER (WHERE is_pair = 1 AND d) AS dup_pairs,
+         count(*) FILTER (WHERE is_pair = 0) AS fragments, count(*) FILTER (WHERE is_pair = 0 AND d) AS dup_fragments
+  FROM units GROUP BY library
+)
+SELECT library, pairs, dup_pairs, fragments, dup_fragments,
+       (dup_fragments + 2 * dup_pairs)::DOUBLE / nullif(fragments + 2 * pairs, 0) AS rate
+FROM m
+"""
+
+
 def duplicate_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per-library duplicate counts and rate."""
     rg = parse_read_groups(load(spark, folder, "read_groups"))

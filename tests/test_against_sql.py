@@ -48,6 +48,8 @@ CASES = [
     (region_jobs.known_sites_per_region, region_jobs.KNOWN_SITES_PER_REGION_SQL),
     (reference_jobs.regions_from_targets, reference_jobs.REGIONS_FROM_TARGETS_SQL),
     (reference_jobs.parse_read_groups, reference_jobs.PARSE_READ_GROUPS_SQL),
+    (record_jobs.mark_duplicates, record_jobs.MARK_DUPLICATES_SQL),
+    (record_jobs.duplicate_metrics, record_jobs.DUPLICATE_METRICS_SQL),
 ]
 
 
