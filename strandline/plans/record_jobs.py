@@ -399,6 +399,65 @@ def filter_known_sites(spark: SparkSession, folder: str, pad: int = 301) -> Data
     return kept.select("line_no", "contig", "contig_idx", "pos", "id", "ref", "alt").orderBy("contig_idx", "pos", "line_no")
 
 
+COUNT_FEATURES_SQL = r"""
+WITH exons AS (
+  SELECT g.contig, g.start, g."end", regexp_extract(g.attributes, '(?:^|;)\s*gene_id\s+"([^"]*)"', 1) AS gene_id
+  FROM gene_models g
+  WHERE g.feature_type = 'exon' AND regexp_matches(g.attributes, '(?:^|;)\s*gene_id\s+"[^"]*"')
+),
+r AS (
+  SELECT row_number() OVER () AS rid, name, CASE WHEN flag & 128 <> 0 THEN 2 ELSE 1 END AS mate_bit, contig, pos, cigar, mapq
+  FROM alignments WHERE flag & 2308 = 0
+),
+conf AS (SELECT name, max(mapq) >= 10 AS ok FROM r GROUP BY name),
+ops0 AS (
+  SELECT rid, name, mate_bit, contig, pos, regexp_extract_all(cigar, '(\d+[MIDNSHP=X])') AS items
+  FROM r WHERE pos IS NOT NULL AND cigar IS NOT NULL AND contig IS NOT NULL
+),
+ops1 AS (SELECT *, unnest(generate_series(1, len(items))) AS i FROM ops0 WHERE len(items) > 0),
+ops AS (
+  SELECT rid, name, mate_bit, contig, pos, i, items[i] AS item,
+         CAST(regexp_extract(items[i], '^(\d+)', 1) AS BIGINT) AS n, substr(items[i], length(items[i]), 1) AS op
+  FROM ops1
+),
+placed AS (
+  SELECT *, pos + coalesce(sum(CASE WHEN op IN ('M', 'D', 'N', '=', 'X') THEN n ELSE 0 END)
+                    OVER (PARTITION BY rid ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS ref_at,
+         coalesce(sum(CASE WHEN op = 'N' THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY rid ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS seg
+  FROM ops
+),
+firsts AS (
+  SELECT rid, seg, min(ref_at) AS bstart FROM placed WHERE op IN ('M', '=', 'X') GROUP BY rid, seg
+),
+blocks AS (
+  SELECT p.rid, any_value(p.name) AS name, any_value(p.mate_bit) AS mate_bit, any_value(p.contig) AS contig,
+         f.bstart, max(p.ref_at + p.n - 1) AS bend
+  FROM placed p JOIN firsts f ON p.rid = f.rid AND p.seg = f.seg
+  WHERE p.op IN ('M', '=', 'X', 'D') AND p.ref_at >= f.bstart
+  GROUP BY p.rid, p.seg, f.bstart
+),
+hits AS (
+  SELECT DISTINCT b.name, b.mate_bit, e.gene_id
+  FROM blocks b JOIN exons e ON b.contig = e.contig AND b.bstart <= e."end" AND e.start <= b.bend
+),
+per_gene AS (SELECT name, gene_id, bit_or(mate_bit) AS mates FROM hits GROUP BY name, gene_id),
+per_frag AS (
+  SELECT name,
+         count(*) FILTER (WHERE mates = 3) AS n_both, count(*) AS n_any,
+         max(gene_id) FILTER (WHERE mates = 3) AS g_both, max(gene_id) AS g_any
+  FROM per_gene GROUP BY name
+),
+chosen AS (
+  SELECT CASE WHEN n_both = 1 THEN g_both WHEN n_both = 0 AND n_any = 1 THEN g_any END AS gene_id
+  FROM per_frag JOIN conf USING (name) WHERE conf.ok
+),
+counted AS (SELECT gene_id, count(*) AS c FROM chosen WHERE gene_id IS NOT NULL GROUP BY gene_id)
+SELECT g.gene_id, coalesce(c.c, 0)::BIGINT AS count
+FROM (SELECT DISTINCT gene_id FROM exons) g LEFT JOIN counted c USING (gene_id)
+"""
+
+
 def count_features(spark: SparkSession, folder: str) -> DataFrame:
     """Fragments per gene over exon features (unstranded, MAPQ 10)."""
     exons = load_gene_models(load(spark, folder, "gene_models"), _contigs(spark, folder))

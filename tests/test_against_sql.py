@@ -50,6 +50,7 @@ CASES = [
     (reference_jobs.parse_read_groups, reference_jobs.PARSE_READ_GROUPS_SQL),
     (record_jobs.mark_duplicates, record_jobs.MARK_DUPLICATES_SQL),
     (record_jobs.duplicate_metrics, record_jobs.DUPLICATE_METRICS_SQL),
+    (record_jobs.count_features, record_jobs.COUNT_FEATURES_SQL),
 ]
 
 
