@@ -111,6 +111,37 @@ def regions_from_targets(spark: SparkSession, folder: str, overlap: int = 100_00
     return _regions_from_targets(load(spark, folder, "targets"), load(spark, folder, "contigs"), overlap)
 
 
+CHUNK_GENOME_SQL = """
+WITH g AS (
+  SELECT g.contig, c.contig_idx, c.length, upper(string_agg(g.seq, '' ORDER BY g.start)) AS s
+  FROM (SELECT DISTINCT contig, start, seq FROM genome) g JOIN contigs c ON g.contig = c.contig
+  GROUP BY g.contig, c.contig_idx, c.length
+),
+j AS (SELECT *, unnest(range(CAST(ceil(length / 100000) AS BIGINT))) AS j FROM g)
+SELECT contig, contig_idx, 1 + j * 100000 AS start,
+       substr(s, CAST(1 + j * 100000 AS INTEGER), CAST(least(101000, length - j * 100000) AS INTEGER)) AS seq
+FROM j
+"""
+
+LOAD_KNOWN_SITES_SQL = r"""
+WITH k AS (
+  SELECT k.*, c.contig_idx,
+         list_filter(string_split(k.info, ';'), lambda e: e <> '') AS entries
+  FROM known_sites k LEFT JOIN contigs c ON k.contig = c.contig
+),
+kv AS (
+  SELECT *, list_transform(entries, lambda e: split_part(e, '=', 1)) AS keys FROM k
+)
+SELECT line_no, contig, contig_idx, pos, pos + length(ref) - 1 AS "end", id, ref, alt, qual, filter,
+       map_from_entries(list_transform(
+         list_filter(generate_series(1, len(entries)), lambda i: list_position(keys, keys[i]) = i),
+         lambda i: {'key': keys[i],
+                    'value': CASE WHEN strpos(entries[i], '=') > 0 THEN substr(entries[i], strpos(entries[i], '=') + 1) ELSE '' END}
+       )) AS info_map
+FROM kv
+"""
+
+
 def chunk_genome(spark: SparkSession, folder: str, chunk_size: int = 100_000, overlap: int = 1000) -> DataFrame:
     """The genome re-cut into overlapping, upper-cased chunks."""
     return _chunk_genome(load(spark, folder, "genome"), load(spark, folder, "contigs"), chunk_size, overlap)

@@ -168,6 +168,17 @@ def splice_overhang(spark: SparkSession, folder: str) -> DataFrame:
     return counts.splice_overhang(ingest_fastq(load(spark, folder, "reads")))
 
 
+COMBINE_JUNCTION_SHARDS_SQL = r"""
+WITH o AS (
+  SELECT coalesce(max(length(seq)) - 1, 100)::INTEGER AS overhang
+  FROM reads WHERE header LIKE '@%' AND plus LIKE '+%' AND length(seq) > 0 AND length(seq) = length(qual)
+)
+SELECT j.shard, j.contig, c.contig_idx, j.start, j."end", j.strand, j.motif, j.annotated,
+       j.unique_reads, j.multi_reads, j.max_overhang, o.overhang
+FROM splice_junctions j LEFT JOIN contigs c ON j.contig = c.contig, o
+"""
+
+
 def combine_junction_shards(spark: SparkSession, folder: str, distinct: bool = False, output: str | None = None) -> DataFrame:
     """Concatenate junction shards, resolve contigs and attach the splice
     overhang for rebuilding the genome; writes both as tables."""

@@ -51,6 +51,9 @@ CASES = [
     (record_jobs.mark_duplicates, record_jobs.MARK_DUPLICATES_SQL),
     (record_jobs.duplicate_metrics, record_jobs.DUPLICATE_METRICS_SQL),
     (record_jobs.count_features, record_jobs.COUNT_FEATURES_SQL),
+    (reference_jobs.chunk_genome, reference_jobs.CHUNK_GENOME_SQL),
+    (reference_jobs.load_known_sites, reference_jobs.LOAD_KNOWN_SITES_SQL),
+    (shard_jobs.combine_junction_shards, shard_jobs.COMBINE_JUNCTION_SHARDS_SQL),
 ]
 
 
