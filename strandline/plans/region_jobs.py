@@ -85,6 +85,14 @@ _ROUTED_RECORDS_SQL = _ROUTE_PAIRS_SQL.replace(
     "SELECT h.region_id, r.name, r.flag, r.contig, r.pos FROM hits h", "SELECT h.region_id, r.* FROM hits h"
 )
 
+SORT_BY_REGION_SQL = f"""
+WITH routed AS ({_ROUTED_RECORDS_SQL})
+SELECT r.region_id,
+       row_number() OVER (PARTITION BY r.region_id ORDER BY c.contig_idx NULLS FIRST, r.pos NULLS FIRST, r.name, r.flag) AS rank,
+       c.contig_idx, r.pos, r.name, r.flag
+FROM routed r LEFT JOIN contigs c ON r.contig = c.contig
+"""
+
 ROUTE_READS_SQL = f"""
 WITH plan AS ({TILE_GENOME_SQL}),
 recs AS (
@@ -217,7 +225,10 @@ def _routed_with_index(spark, folder):
 def sort_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Routed records ranked by (contig_idx, pos) inside each region."""
     routed = _routed_with_index(spark, folder).select("region_id", "contig_idx", "pos", "name", "flag")
-    return rank_within(routed, ["region_id"], ["contig_idx", "pos"]).select(
+    # ties in (contig_idx, pos) may rank in any order; name and flag make
+    # the numbering repeatable
+    order = [F.col("contig_idx").asc_nulls_first(), F.col("pos").asc_nulls_first(), "name", "flag"]
+    return rank_within(routed, ["region_id"], order).select(
         "region_id", "rank", "contig_idx", "pos", "name", "flag"
     )
 
