@@ -4,6 +4,8 @@ on purpose."""
 
 
 
+import pytest
+
 from strandline.sinks.fastq import mate_fastq
 from strandline.sinks.sam import sam_lines
 from strandline.sources.dictionary import read_dict_lines
@@ -27,6 +29,9 @@ def test_fasta_to_chunks(spark):
     c = contigs(spark, [("c1", 12), ("c2", 9)])
     chunks = sorted((r.contig, r.start, r.seq) for r in chunk_genome(pieces, c, 4, 2).collect())
     assert chunks == [("c1", 1, "ACGTAC"), ("c1", 5, "ACCGGT"), ("c1", 9, "GTAA"), ("c2", 1, "NNNNNA"), ("c2", 5, "NACGT"), ("c2", 9, "T")]
+    ragged = _lines(spark, "bad.fa", ">c1\nACG\nACGTA\nAA")
+    with pytest.raises(Exception, match="uneven width"):
+        read_fasta_lines(ragged).collect()
 
 
 def test_fastq_text_records_and_pairing(spark):
