@@ -40,6 +40,45 @@ def ingest_fastq(spark: SparkSession, folder: str, output: str | None = None) ->
     return spark.read.parquet(f"{out}/reads")
 
 
+def _int_field(i: int, kind: str) -> str:
+    return f"regexp_full_match(f[{i}], '-?[0-9]+') AND TRY_CAST(f[{i}] AS {kind}) IS NOT NULL"
+
+
+INGEST_SAM_TEXT_SQL = f"""
+WITH l AS (
+  SELECT file, line_no, string_split(line, chr(9)) AS f FROM sam_lines
+  WHERE length(line) > 0 AND NOT starts_with(line, '@')
+),
+good AS (
+  SELECT * FROM l
+  WHERE len(f) >= 11 AND {_int_field(2, "INTEGER")} AND {_int_field(4, "BIGINT")} AND {_int_field(5, "INTEGER")}
+    AND {_int_field(8, "BIGINT")} AND {_int_field(9, "BIGINT")}
+    AND NOT (f[10] <> '*' AND f[11] <> '*' AND length(f[10]) <> length(f[11]))
+),
+parsed AS (
+  SELECT *, list_transform(f[12:], lambda t: {{
+      'tag': split_part(t, ':', 1),
+      'type': coalesce(string_split(t, ':')[2], ''),
+      'value': CASE WHEN len(string_split(t, ':')) >= 3
+                    THEN substr(t, length(split_part(t, ':', 1)) + length(split_part(t, ':', 2)) + 3) ELSE '' END
+  }}) AS opt
+  FROM good
+)
+SELECT p.file, p.line_no, f[1] AS name, CAST(f[2] AS INTEGER) AS flag, nullif(f[3], '*') AS contig, c.contig_idx,
+       nullif(CAST(f[4] AS BIGINT), 0) AS pos, CAST(f[5] AS INTEGER) AS mapq, nullif(f[6], '*') AS cigar,
+       CASE WHEN f[7] = '=' THEN nullif(f[3], '*') ELSE nullif(f[7], '*') END AS mate_contig,
+       nullif(CAST(f[8] AS BIGINT), 0) AS mate_pos, CAST(f[9] AS BIGINT) AS tlen,
+       nullif(f[10], '*') AS seq, nullif(f[11], '*') AS qual,
+       list_filter(opt, lambda x: x.tag = 'RG' AND x.type = 'Z')[1].value AS read_group,
+       list_filter(opt, lambda x: NOT (x.tag = 'RG' AND x.type = 'Z')) AS tags
+FROM parsed p LEFT JOIN contigs c ON nullif(p.f[3], '*') = c.contig
+"""
+
+
+def _sam_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_sam_text(load(spark, folder, "sam_lines"), load(spark, folder, "contigs"))
+
+
 def ingest_sam_text(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Parse SAM text into typed records; unparsable lines and each file's
     @SQ/@RG header lines are written aside."""

@@ -85,7 +85,7 @@ def ingest_sam_text(sam_lines: DataFrame, contigs: DataFrame) -> DataFrame:
         opt,
         lambda t: F.struct(
             F.substring_index(t, ":", 1).alias("tag"),
-            F.substring_index(F.substring_index(t, ":", 2), ":", -1).alias("type"),
+            F.coalesce(F.get(F.split(t, ":", 3), 1), F.lit("")).alias("type"),
             F.when(F.size(F.split(t, ":", 3)) >= 3, F.get(F.split(t, ":", 3), 2)).otherwise(F.lit("")).alias("value"),
         ),
     )

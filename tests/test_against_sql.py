@@ -55,6 +55,7 @@ CASES = [
     (reference_jobs.load_known_sites, reference_jobs.LOAD_KNOWN_SITES_SQL),
     (shard_jobs.combine_junction_shards, shard_jobs.COMBINE_JUNCTION_SHARDS_SQL),
     (region_jobs.sort_by_region, region_jobs.SORT_BY_REGION_SQL),
+    (read_jobs.ingest_sam_text, read_jobs.INGEST_SAM_TEXT_SQL),
 ]
 
 
