@@ -97,6 +97,32 @@ def write_mate_fastq(spark: SparkSession, folder: str, output: str | None = None
     return write_fastq(reads, output or fresh_output(spark, "fastq"))
 
 
+WRITE_SAM_TEXT_SQL = """
+WITH hdr AS (
+  SELECT 0::BIGINT AS k, '@HD' || chr(9) || 'VN:1.6' AS line
+  UNION ALL SELECT contig_idx + 1, '@SQ' || chr(9) || 'SN:' || contig || chr(9) || 'LN:' || length::VARCHAR FROM contigs
+  UNION ALL SELECT 4294967296 + row_number() OVER (ORDER BY id), header_line FROM read_groups
+),
+h AS (SELECT row_number() OVER (ORDER BY k) AS line_no, line FROM hdr),
+n AS (SELECT count(*) AS n FROM h),
+rec AS (
+  SELECT c.contig_idx, a.pos, a.name, a.flag,
+         concat_ws(chr(9), a.name, a.flag::VARCHAR, coalesce(a.contig, '*'), coalesce(a.pos::VARCHAR, '0'),
+                   a.mapq::VARCHAR, coalesce(a.cigar, '*'),
+                   CASE WHEN a.mate_contig IS NULL THEN '*' WHEN a.mate_contig = a.contig THEN '=' ELSE a.mate_contig END,
+                   coalesce(a.mate_pos::VARCHAR, '0'), a.tlen::VARCHAR, coalesce(a.seq, '*'), coalesce(a.qual, '*'))
+         || CASE WHEN a.read_group IS NOT NULL THEN chr(9) || 'RG:Z:' || a.read_group ELSE '' END
+         || CASE WHEN len(a.tags) > 0
+                 THEN chr(9) || array_to_string(list_transform(a.tags, lambda t: t.tag || ':' || t."type" || ':' || t.value), chr(9))
+                 ELSE '' END AS line
+  FROM alignments a LEFT JOIN contigs c ON a.contig = c.contig
+)
+SELECT line_no, line FROM h
+UNION ALL
+SELECT n.n + row_number() OVER (ORDER BY contig_idx NULLS LAST, pos NULLS LAST, name, flag, line), line FROM rec, n
+"""
+
+
 def write_sam_text(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Alignments exported as SAM text with the dictionary and read groups
     in the header of every part."""

@@ -56,6 +56,7 @@ CASES = [
     (shard_jobs.combine_junction_shards, shard_jobs.COMBINE_JUNCTION_SHARDS_SQL),
     (region_jobs.sort_by_region, region_jobs.SORT_BY_REGION_SQL),
     (read_jobs.ingest_sam_text, read_jobs.INGEST_SAM_TEXT_SQL),
+    (read_jobs.write_sam_text, read_jobs.WRITE_SAM_TEXT_SQL),
 ]
 
 
