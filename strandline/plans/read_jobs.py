@@ -91,6 +91,14 @@ def ingest_sam_text(spark: SparkSession, folder: str, output: str | None = None)
     return spark.read.parquet(f"{out}/alignments")
 
 
+WRITE_MATE_FASTQ_SQL = f"""
+WITH r AS ({INGEST_FASTQ_SQL})
+SELECT mate AS output, row_number() OVER (PARTITION BY mate ORDER BY file, ordinal) - 1 AS rank, name,
+       '@' || name || chr(10) || seq || chr(10) || '+' || chr(10) || qual AS text
+FROM r
+"""
+
+
 def write_mate_fastq(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Typed reads written as mate-1, mate-2 and unpaired FASTQ outputs."""
     reads = _ingest_fastq(load(spark, folder, "reads"))

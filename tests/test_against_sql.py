@@ -57,6 +57,7 @@ CASES = [
     (region_jobs.sort_by_region, region_jobs.SORT_BY_REGION_SQL),
     (read_jobs.ingest_sam_text, read_jobs.INGEST_SAM_TEXT_SQL),
     (read_jobs.write_sam_text, read_jobs.WRITE_SAM_TEXT_SQL),
+    (read_jobs.write_mate_fastq, read_jobs.WRITE_MATE_FASTQ_SQL),
 ]
 
 
