@@ -179,6 +179,14 @@ SELECT bases, genome, bases / genome AS coverage, floor(25.2 * greatest(1.0, bas
 """
 
 
+REGION_PLAN_DRYRUN_SQL = TILE_GENOME_SQL
+
+AUTO_REGION_PLAN_SQL = TILE_GENOME_SQL.replace(
+    "SELECT sum(length) // 25 AS l FROM contigs",
+    f"SELECT sum(length) // (SELECT target FROM ({ESTIMATE_COVERAGE_SQL})) AS l FROM contigs",
+)
+
+
 def _plan(spark, folder, target=DEFAULT_TARGET):
     return regions.tile_genome(load(spark, folder, "contigs"), target)
 

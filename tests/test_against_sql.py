@@ -58,6 +58,8 @@ CASES = [
     (read_jobs.ingest_sam_text, read_jobs.INGEST_SAM_TEXT_SQL),
     (read_jobs.write_sam_text, read_jobs.WRITE_SAM_TEXT_SQL),
     (read_jobs.write_mate_fastq, read_jobs.WRITE_MATE_FASTQ_SQL),
+    (region_jobs.region_plan_dryrun, region_jobs.REGION_PLAN_DRYRUN_SQL),
+    (region_jobs.auto_region_plan, region_jobs.AUTO_REGION_PLAN_SQL),
 ]
 
 
