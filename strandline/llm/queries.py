@@ -6,9 +6,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandline.common import load
-from strandline.llm import contamination, packing, repetition, sharding, tokens
+from strandline.llm import contamination, packing, repeats, repetition, sharding, tokens
 
 SHARDS = 24
 
@@ -41,3 +42,9 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def judge_repetition(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures of every document and whether it is kept."""
     return repetition.repetition_report(load(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    found = repeats.remove_repeats(load(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
