@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.common import load
-from strandline.llm import contamination, packing, repeats, repetition, sharding, tokens
+from strandline.llm import contamination, near_duplicates, packing, repeats, repetition, sharding, tokens
 
 SHARDS = 24
 
@@ -48,3 +48,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
     found = repeats.remove_repeats(load(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return near_duplicates.near_duplicates(load(spark, folder, "documents"), width=3, percent=85)
