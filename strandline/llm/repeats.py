@@ -13,6 +13,8 @@ move many times its size, so only a cover of the suffixes is compared first:
    the order of their documents; all but the first document's are repeats.
 3. The repeats of a document are joined to its text and cut out.
 
+Exact copies of whole documents are found by their hash and need no step 2.
+
 Steps 1 and 2 first settle what they can inside a block of texts. Of a passage
 that many documents share, each block then sends a single copy, so a passage in
 a third of all documents doesn't fill one task.
@@ -35,6 +37,8 @@ _SEGMENT = 1 << 16
 # Strings that one row carries at most.
 _RUN = 256
 _LAST = (1 << 63) - 1
+# Keys keep 48 bits, which compress better; a chance match only costs time.
+_KEY = np.uint64((1 << 48) - 1)
 
 
 def _rolling(data: np.ndarray, width: int) -> np.ndarray:
@@ -63,7 +67,7 @@ def _hashes(data: np.ndarray, width: int, least_of: int = 1) -> np.ndarray:
 def _runs(data: np.ndarray, cuts: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of successive strings with one key: first and last-plus-one start,
     the key and the text."""
-    piece = max(1, span * 2 // 5)
+    piece = max(1, span // 3)
     keys = _hashes(data, piece, span - piece + 1)
     short = covered(np.maximum(cuts[1:] - span + 1, cuts[:-1]), cuts[1:], len(data))
     change = np.zeros(len(data) + 1, bool)
@@ -73,7 +77,7 @@ def _runs(data: np.ndarray, cuts: np.ndarray, span: int) -> tuple[np.ndarray, np
     first, last = edges[:-1], edges[1:]
     whole = ~short[first]
     first, last = first[whole], last[whole]
-    return first, last, keys[first], np.searchsorted(cuts, first, "right") - 1
+    return first, last, keys[first] & _KEY, np.searchsorted(cuts, first, "right") - 1
 
 
 def _keys(span: int) -> Callable:
@@ -131,7 +135,14 @@ def _joined(mask: np.ndarray, place: np.ndarray, group: np.ndarray, most: int =
     return edges[:-1][keep], edges[1:][keep]
 
 
-_ASKED = "at long, _doc long, _crc long, low long, high long, string binary"
+def _place(crc: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """A text's checksum and a place in it as one number: rows with the same id
+    but another text have other places."""
+    return (crc << 32) | low
+
+
+_ASKED = "at long, _doc long, place long, n int, string binary"
+_ASKED_NAMES = ["at", "_doc", "place", "n", "string"]
 
 
 def _strings(span: int) -> Callable:
@@ -145,12 +156,18 @@ def _strings(span: int) -> Callable:
             owner = pc.list_parent_indices(flat).to_numpy().astype(np.uint64)
             wanted = np.unique(mix(flat.flatten().to_numpy().view(np.uint64) ^ mix(owner + np.uint64(1))))
             own = mix(key ^ mix(text.astype(np.uint64) + np.uint64(1)))
-            hit = wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own
+            doc, crc = rows.column("_doc").to_numpy(), rows.column("_crc").to_numpy()
+            copied = rows.column("copied")
+            parent = pc.list_parent_indices(copied).to_numpy()
+            whole = np.unique(parent[(crc[parent] == copied.flatten().to_numpy()) & (np.diff(cuts)[parent] >= span)])
+            n = (np.diff(cuts)[whole] - span + 1).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (mix(doc[whole].view(np.uint64)).view(np.int64), doc[whole], _place(crc[whole], 0), n)] + [pa.nulls(len(whole), pa.binary())], _ASKED_NAMES)
+            hit = ~np.isin(text, whole)
+            hit &= wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own if len(wanted) else False
             place, run_ = _spread(first[hit], last[hit])
             if not len(place):
                 continue
             key, text = key[hit], text[hit]
-            doc, crc = rows.column("_doc").to_numpy(), rows.column("_crc").to_numpy()
             settled = _seen_before(_hashes(data, span)[place], doc[text[run_]])
             out = []
             for mask, group in ((settled, text[run_]), (~settled, run_)):
@@ -159,9 +176,9 @@ def _strings(span: int) -> Callable:
                 low, high = place[a], place[b - 1] + 1
                 string = [None] * len(a) if mask is settled else [data[x : y + span - 1].tobytes() for x, y in zip(low.tolist(), high.tolist())]
                 at = mix(doc[t].view(np.uint64)) if mask is settled else key[run_[a]]
-                out.append([pa.array(at.view(np.int64)), pa.array(doc[t]), pa.array(crc[t]), pa.array(low - cuts[t]), pa.array(high - cuts[t]), pa.array(string, pa.binary())])
+                out.append([pa.array(at.view(np.int64)), pa.array(doc[t]), pa.array(_place(crc[t], low - cuts[t])), pa.array((high - low).astype(np.int32)), pa.array(string, pa.binary())])
             for columns in out:
-                yield pa.RecordBatch.from_arrays(columns, ["at", "_doc", "_crc", "low", "high", "string"])
+                yield pa.RecordBatch.from_arrays(columns, _ASKED_NAMES)
 
     return run
 
@@ -185,10 +202,10 @@ def _settle(span: int) -> Callable:
         bucket, seen, holder = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for rows in batches:
             done = rows.filter(pc.is_null(rows.column("string")))
-            yield done.select(["_doc", "_crc", "low", "high"])
+            yield done.select(["_doc", "place", "n"])
             rows = rows.filter(pc.is_valid(rows.column("string")))
             for part, data, cuts in blocks(iter([rows]), "string"):
-                at, doc, crc, low = (part.column(c).to_numpy() for c in ("at", "_doc", "_crc", "low"))
+                at, doc, start = (part.column(c).to_numpy() for c in ("at", "_doc", "place"))
                 place, row = _spread(cuts[:-1], cuts[1:] - span + 1)
                 strings = _hashes(data, span)[place]
                 carried = (seen, holder) if at[0] == bucket else (seen[:0], holder[:0])
@@ -196,7 +213,7 @@ def _settle(span: int) -> Callable:
                 repeat = _seen_before(all_strings, all_docs)
                 a, b = _joined(repeat[len(carried[0]) :], place, row)
                 r = row[a]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[r], crc[r], low[r] + place[a] - cuts[r], low[r] + place[b - 1] + 1 - cuts[r])], ["_doc", "_crc", "low", "high"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[r], start[r] + place[a] - cuts[r], (b - a).astype(np.int32))], ["_doc", "place", "n"])
                 same = np.concatenate([np.full(len(carried[0]), at[0] == at[-1]), at[row] == at[-1]])
                 bucket = at[-1]
                 seen, first = np.unique(all_strings[same & ~repeat], return_index=True)
@@ -208,10 +225,12 @@ def _settle(span: int) -> Callable:
 def _cut(span: int, as_text: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, cuts in blocks(batches, "_text"):
-            spans = rows.column("spans")
-            base = cuts[pc.list_parent_indices(spans).to_numpy()]
-            flat = spans.flatten()
-            gone = covered(base + flat.field("low").to_numpy(), base + flat.field("high").to_numpy() + span - 1, len(data))
+            spans, crc = rows.column("spans"), rows.column("_crc").to_numpy()
+            text = pc.list_parent_indices(spans).to_numpy()
+            place, n = (spans.flatten().field(c).to_numpy() for c in ("place", "n"))
+            own = (place >> 32) & 0xFFFFFFFF == crc[text]
+            low = cuts[text[own]] + (place[own] & 0xFFFFFFFF)
+            gone = covered(low, low + n[own] + span - 1, len(data))
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
             heads = cuts[:-1][cuts[:-1] < len(data)]
@@ -239,13 +258,21 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, as_text: bool = False) ->
     all others; rows with the same id don't take from each other; texts under
     ``span`` bytes stay whole; other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _order(F.col("doc_id")).alias("_doc"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("_text"))
-    texts = texts.withColumn("_crc", F.crc32("_text"))
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    texts = docs.select(_order(F.col("doc_id")).alias("_doc"), F.crc32(text).alias("_crc"), text.alias("_text"))
+    same = ["_crc", "_hash", "_size"]
+    named = texts.select("_doc", "_crc", F.xxhash64("_text").alias("_hash"), F.octet_length("_text").alias("_size")).where(F.col("_size") >= span)
+    copies = named.join(named.groupBy(*same).agg(F.min("_doc").alias("_first")), same).where("_doc > _first")
+
     keys = texts.select("_doc", "_text").mapInArrow(_keys(span), "at long, _doc long, key long").repartition("at").sortWithinPartitions("at")
-    keys = keys.mapInArrow(_shared_keys, "_doc long, key long").groupBy("_doc").agg(F.collect_list("key").alias("keys"))
-    strings = texts.select("_doc", "_crc", "_text").join(keys.hint("merge"), "_doc").mapInArrow(_strings(span), _ASKED)
-    repeats = strings.repartition("at").sortWithinPartitions("at", "_doc").mapInArrow(_settle(span), "_doc long, _crc long, low long, high long")
-    spans = repeats.groupBy("_doc", "_crc").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    none = F.array().cast("array<struct<low:long,high:long>>")
-    found = texts.join(spans.hint("merge"), ["_doc", "_crc"], "left").select("doc_id", "_text", F.coalesce("spans", none).alias("spans"))
+    keys = keys.mapInArrow(_shared_keys, "_doc long, key long").withColumn("copied", F.lit(None).cast("long"))
+    keys = keys.union(copies.select("_doc", F.lit(None).cast("long"), "_crc"))
+    keys = keys.groupBy("_doc").agg(F.collect_list("key").alias("keys"), F.collect_list("copied").alias("copied"))
+    # Both joins with the texts are on the same key, so these are shuffled once.
+    strings = texts.join(keys.hint("merge"), "_doc").mapInArrow(_strings(span), _ASKED)
+    repeats = strings.repartition("at").sortWithinPartitions("at", "_doc").mapInArrow(_settle(span), "_doc long, place long, n int")
+    spans = repeats.groupBy("_doc").agg(F.collect_list(F.struct("place", "n")).alias("spans"))
+    none = F.array().cast("array<struct<place:long,n:int>>")
+    found = texts.join(spans.hint("merge"), "_doc", "left")
+    found = found.select(F.nullif("_doc", F.lit(_LAST)).alias("doc_id"), "_crc", "_text", F.coalesce("spans", none).alias("spans"))
     return found.mapInArrow(_cut(span, as_text), f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
