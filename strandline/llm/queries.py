@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.common import load
-from strandline.llm import contamination, near_duplicates, packing, repeats, repetition, sharding, tokens
+from strandline.llm import contamination, near_duplicates, packing, repeats, repetition, sharding, tokens, toxicity
 
 SHARDS = 24
 
@@ -53,3 +53,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(load(spark, folder, "documents"), width=3, percent=85)
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones."""
+    return toxicity.score_toxicity(load(spark, folder, "documents"), load(spark, folder, "labels"))
