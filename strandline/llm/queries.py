@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.common import load
-from strandline.llm import contamination, near_duplicates, packing, repeats, repetition, sharding, tokens, toxicity
+from strandline.llm import contamination, languages, near_duplicates, packing, pages, repeats, repetition, sharding, tokens, toxicity
 
 SHARDS = 24
 
@@ -58,3 +58,29 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled ones."""
     return toxicity.score_toxicity(load(spark, folder, "documents"), load(spark, folder, "labels"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return pages.extract_pages(load(spark, folder, "pages"))
+
+
+def identify_record_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every page and every document. A document has no markup or
+    address; its source stands for the host."""
+    docs = load(spark, folder, "documents")
+    address = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/:?#]+)", 1))
+    host = F.nullif(address, F.lit(""))
+    path = F.nullif(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://[^/]+/([a-zA-Z]{2})(?:[/?#-]|$)", 1)), F.lit(""))
+    found = pages.extract_pages(load(spark, folder, "pages")).select(
+        F.lit(None).cast("long").alias("doc_id"),
+        "page_id",
+        "text",
+        "declared",
+        F.coalesce(path, F.substring_index(host, ".", -1)).alias("suffix"),
+        host.alias("host"),
+        F.substring_index(host, ".", -2).alias("domain"),
+    )
+    none = F.lit(None).cast("string")
+    texts = docs.select(F.col("doc_id").cast("long"), F.lit(None).cast("long"), "text", none, none, F.col("source"), none)
+    return languages.identify_languages(found.union(texts), languages.sample_likelihoods(docs)).drop("declared", "suffix", "host", "domain")

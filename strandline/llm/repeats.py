@@ -239,7 +239,7 @@ def _cut(span: int, as_text: bool) -> Callable:
             left, ends = data[~gone].tobytes(), np.concatenate([[0], np.cumsum(np.diff(cuts) - removed)])
             kept = [left[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
             kept = pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(cuts)), pa.array(removed), pa.array(per_text(begins, cuts)), kept], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(cuts)), pa.array(removed), pa.array(per_text(begins, cuts)), kept, rows.column("rest")], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "rest"])
 
     return run
 
@@ -248,18 +248,19 @@ def _order(doc_id: Column) -> Column:
     return F.coalesce(doc_id.cast("long"), F.lit(_LAST))
 
 
-def remove_repeats(docs: DataFrame, span: int = SPAN, as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, span: int = SPAN, as_text: bool = False, carry: list[str] | None = None) -> DataFrame:
     """Cut out every byte covered by a string of ``span`` bytes that also starts
     in a document with a smaller id; strings are judged on the texts as given.
 
     Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept
-    (the rest: bytes, or with ``as_text`` a string without the parts of
-    characters that a cut leaves). A null text is empty; a null id comes after
+    (what is left: bytes, or with ``as_text`` a string without the parts of
+    characters that a cut leaves), and the columns named in ``carry`` as they
+    are, in the struct rest. A null text is empty; a null id comes after
     all others; rows with the same id don't take from each other; texts under
     ``span`` bytes stay whole; other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = docs.select(_order(F.col("doc_id")).alias("_doc"), F.crc32(text).alias("_crc"), text.alias("_text"))
+    texts = docs.select(_order(F.col("doc_id")).alias("_doc"), F.crc32(text).alias("_crc"), text.alias("_text"), F.struct(F.lit(None).cast("int").alias("_"), *(F.col(f"`{c}`") for c in carry or [])).alias("rest"))
     same = ["_crc", "_hash", "_size"]
     named = texts.select("_doc", "_crc", F.xxhash64("_text").alias("_hash"), F.octet_length("_text").alias("_size")).where(F.col("_size") >= span)
     copies = named.join(named.groupBy(*same).agg(F.min("_doc").alias("_first")), same).where("_doc > _first")
@@ -274,5 +275,5 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, as_text: bool = False) ->
     spans = repeats.groupBy("_doc").agg(F.collect_list(F.struct("place", "n")).alias("spans"))
     none = F.array().cast("array<struct<place:long,n:int>>")
     found = texts.join(spans.hint("merge"), "_doc", "left")
-    found = found.select(F.nullif("_doc", F.lit(_LAST)).alias("doc_id"), "_crc", "_text", F.coalesce("spans", none).alias("spans"))
-    return found.mapInArrow(_cut(span, as_text), f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
+    found = found.select(F.nullif("_doc", F.lit(_LAST)).alias("doc_id"), "_crc", "_text", "rest", F.coalesce("spans", none).alias("spans"))
+    return found.mapInArrow(_cut(span, as_text), f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}, rest {texts.schema['rest'].dataType.simpleString()}")

@@ -88,10 +88,7 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-_MEASURES = T.StructType(
-    [T.StructField("doc_id", T.LongType())]
-    + [T.StructField(x, T.LongType()) for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "repeated_words", "longest_repeat")]
-)
+_MEASURES = [T.StructField(x, T.LongType()) for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "repeated_words", "longest_repeat")]
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +117,14 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ]
         kept = [rows.column(i) for i, name in enumerate(rows.schema.names) if name != "_text"]
         names = [name for name in rows.schema.names if name != "_text"]
-        yield pa.RecordBatch.from_arrays([*kept, *(pa.array(x, pa.int64()) for x in columns)], [*names, *_MEASURES.names[1:]])
+        yield pa.RecordBatch.from_arrays([*kept, *(pa.array(x, pa.int64()) for x in columns)], [*names, *(x.name for x in _MEASURES)])
+
+
+def _verdict(found: DataFrame) -> DataFrame:
+    few = F.col("n_words") < MIN_WORDS
+    windows = F.col("n_repeat_words") * 100 > F.col("n_words") * int(100 * MAX_WINDOW_SHARE)
+    repeats = (F.col("repeated_words") > F.col("n_words") * MAX_REPEAT_SHARE) | (F.col("longest_repeat") > F.col("n_words") * MAX_LONGEST_SHARE)
+    return found.withColumn("base_failed", few | windows).withColumn("kept", ~(F.col("base_failed") | repeats))
 
 
 def repetition_report(docs: DataFrame) -> DataFrame:
@@ -133,8 +137,12 @@ def repetition_report(docs: DataFrame) -> DataFrame:
     judged alone, so repeated ids stay; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("_text"))
-    found = texts.mapInArrow(_measure, _MEASURES)
-    few = F.col("n_words") < MIN_WORDS
-    windows = F.col("n_repeat_words") * 100 > F.col("n_words") * int(100 * MAX_WINDOW_SHARE)
-    repeats = (F.col("repeated_words") > F.col("n_words") * MAX_REPEAT_SHARE) | (F.col("longest_repeat") > F.col("n_words") * MAX_LONGEST_SHARE)
-    return found.withColumn("base_failed", few | windows).withColumn("kept", ~(F.col("base_failed") | repeats))
+    return _verdict(texts.mapInArrow(_measure, T.StructType([T.StructField("doc_id", T.LongType()), *_MEASURES])))
+
+
+def keep_varied(docs: DataFrame) -> DataFrame:
+    """The rows whose text passes the rules, with all their columns. Nothing is
+    shuffled."""
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    texts = docs.select(row, F.col("text").cast("binary").alias("_text"))
+    return _verdict(texts.mapInArrow(_measure, T.StructType([texts.schema["row"], *_MEASURES]))).where("kept").select("row.*")
