@@ -22,6 +22,7 @@ a third of all documents doesn't fill one task.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -39,6 +40,8 @@ _RUN = 256
 _LAST = (1 << 63) - 1
 # Keys keep 48 bits, which compress better; a chance match only costs time.
 _KEY = np.uint64((1 << 48) - 1)
+# Within one text, 32 bits tell them apart well enough.
+_LOW = np.uint64((1 << 32) - 1)
 
 
 def _rolling(data: np.ndarray, width: int) -> np.ndarray:
@@ -113,7 +116,20 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same[1:-1] = at[1:] == at[:-1]
         keep = known | same[1:] | same[:-1]
         value = np.where(known, pc.fill_null(key, 0).to_numpy(), at)
-        yield pa.RecordBatch.from_arrays([pa.array(rows.column("_doc").to_numpy()[keep]), pa.array(value[keep])], ["_doc", "key"])
+        yield pa.RecordBatch.from_arrays([pa.array(rows.column("_doc").to_numpy()[keep]), pa.array(value[keep].astype(np.uint32).view(np.int32))], ["_doc", "key"])
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the texts, which otherwise make up most of what is shuffled."""
+    for rows in batches:
+        texts = pa.array([zlib.compress(x, 1) for x in rows.column("_text").to_pylist()], pa.binary())
+        yield rows.set_column(rows.schema.get_field_index("_text"), "_text", texts)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        texts = pa.array([zlib.decompress(x) for x in rows.column("_text").to_pylist()], pa.binary())
+        yield rows.set_column(rows.schema.get_field_index("_text"), "_text", texts)
 
 
 def _spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,12 +166,12 @@ def _strings(span: int) -> Callable:
     holds are settled (``string`` is null), the others are sent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, cuts in blocks(batches, "_text"):
+        for rows, data, cuts in blocks(_unpacked(batches), "_text"):
             first, last, key, text = _runs(data, cuts, span)
             flat = rows.column("keys")
             owner = pc.list_parent_indices(flat).to_numpy().astype(np.uint64)
-            wanted = np.unique(mix(flat.flatten().to_numpy().view(np.uint64) ^ mix(owner + np.uint64(1))))
-            own = mix(key ^ mix(text.astype(np.uint64) + np.uint64(1)))
+            wanted = np.unique(mix(flat.flatten().to_numpy().view(np.uint32).astype(np.uint64) ^ mix(owner + np.uint64(1))))
+            own = mix((key & _LOW) ^ mix(text.astype(np.uint64) + np.uint64(1)))
             doc, crc = rows.column("_doc").to_numpy(), rows.column("_crc").to_numpy()
             copied = rows.column("copied")
             parent = pc.list_parent_indices(copied).to_numpy()
@@ -224,7 +240,7 @@ def _settle(span: int) -> Callable:
 
 def _cut(span: int, as_text: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, cuts in blocks(batches, "_text"):
+        for rows, data, cuts in blocks(_unpacked(batches), "_text"):
             spans, crc = rows.column("spans"), rows.column("_crc").to_numpy()
             text = pc.list_parent_indices(spans).to_numpy()
             place, n = (spans.flatten().field(c).to_numpy() for c in ("place", "n"))
@@ -266,10 +282,11 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, as_text: bool = False, car
     copies = named.join(named.groupBy(*same).agg(F.min("_doc").alias("_first")), same).where("_doc > _first")
 
     keys = texts.select("_doc", "_text").mapInArrow(_keys(span), "at long, _doc long, key long").repartition("at").sortWithinPartitions("at")
-    keys = keys.mapInArrow(_shared_keys, "_doc long, key long").withColumn("copied", F.lit(None).cast("long"))
-    keys = keys.union(copies.select("_doc", F.lit(None).cast("long"), "_crc"))
+    keys = keys.mapInArrow(_shared_keys, "_doc long, key int").withColumn("copied", F.lit(None).cast("long"))
+    keys = keys.union(copies.select("_doc", F.lit(None).cast("int"), "_crc"))
     keys = keys.groupBy("_doc").agg(F.collect_list("key").alias("keys"), F.collect_list("copied").alias("copied"))
     # Both joins with the texts are on the same key, so these are shuffled once.
+    texts = texts.mapInArrow(_packed, texts.schema)
     strings = texts.join(keys.hint("merge"), "_doc").mapInArrow(_strings(span), _ASKED)
     repeats = strings.repartition("at").sortWithinPartitions("at", "_doc").mapInArrow(_settle(span), "_doc long, place long, n int")
     spans = repeats.groupBy("_doc").agg(F.collect_list(F.struct("place", "n")).alias("spans"))
