@@ -122,7 +122,7 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress the texts, which otherwise make up most of what is shuffled."""
     for rows in batches:
-        texts = pa.array([zlib.compress(x, 1) for x in rows.column("_text").to_pylist()], pa.binary())
+        texts = pa.array([zlib.compress(x, 6) for x in rows.column("_text").to_pylist()], pa.binary())
         yield rows.set_column(rows.schema.get_field_index("_text"), "_text", texts)
 
 
