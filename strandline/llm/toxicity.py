@@ -31,6 +31,7 @@ WINDOW = 64
 STRIDE = 32
 CHARACTERS = 6
 _BUCKETS = 1 << 18
+_PART = 1 << 20
 _STATES = 8
 _EPOCHS = 12
 # Evidence from so many texts counts half.
@@ -68,23 +69,26 @@ def _features(codes: tuple, evidence: Evidence) -> np.ndarray:
     return out
 
 
-def _learn_evidence(codes: tuple, toxic: np.ndarray, use: np.ndarray) -> Evidence:
-    """How much a word or sequence raises the odds, from the texts that ``use``
-    marks; what few texts have is drawn to no evidence."""
+def _seen(codes: tuple, kind: np.ndarray) -> np.ndarray:
+    """How many texts of each kind (0 to 3) hold each word and each character
+    sequence: an array by input, kind and bucket."""
     counts, words, characters, starts, ends = codes
     inside = np.flatnonzero(ends - starts >= CHARACTERS)
     n = ends[inside] - starts[inside] - CHARACTERS + 1
     at = np.arange(n.sum()) + np.repeat(starts[inside] - (np.cumsum(n) - n), n)
-    of_word = np.repeat(np.arange(len(toxic)), np.diff(counts))
-    tables = []
+    of_word = np.repeat(np.arange(len(kind)), np.diff(counts))
+    out = []
     for bucket, text in ((words, of_word), (characters[at], np.repeat(of_word[inside], n))):
         pairs = np.unique(text * _BUCKETS + bucket)
-        text, bucket = pairs // _BUCKETS, pairs % _BUCKETS
-        seen = [np.bincount(bucket[use[text] & (toxic[text] == x)], minlength=_BUCKETS) for x in (0, 1)]
-        rate = np.clip((use & (toxic == 1)).sum() / max(1, use.sum()), 0.001, 0.999)
-        share = (seen[1] + _DOUBT * rate) / (seen[0] + seen[1] + _DOUBT)
-        tables.append((np.log(share / (1 - share)) - np.log(rate / (1 - rate))).astype(np.float32))
-    return Evidence(*tables)
+        out.append(np.bincount(kind[pairs // _BUCKETS] * _BUCKETS + pairs % _BUCKETS, minlength=4 * _BUCKETS).reshape(4, _BUCKETS))
+    return np.stack(out)
+
+
+def _weigh(clean: np.ndarray, toxic: np.ndarray, rate: float) -> Evidence:
+    """How much a word or sequence raises the odds above the toxic ``rate``;
+    what few texts have is drawn to no evidence."""
+    share = (toxic + _DOUBT * rate) / (clean + toxic + _DOUBT)
+    return Evidence(*(np.log(share / (1 - share)) - np.log(rate / (1 - rate))).astype(np.float32))
 
 
 def _windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -211,14 +215,23 @@ def _worst(network: Network, features: np.ndarray, counts: np.ndarray) -> np.nda
     return np.maximum.reduceat(odds, np.searchsorted(text, np.arange(len(counts) - 1))).astype(np.float64)
 
 
-def train(texts: list[bytes | None], toxic: np.ndarray) -> Model:
-    """Fit a model to labelled texts."""
-    data, cuts = text_bytes(pa.array(texts, pa.binary()))
-    codes = _codes(data, cuts)
-    counts = codes[0]
-    fold = np.arange(len(toxic)) % 2 == 0
-    halves = [_features(codes, _learn_evidence(codes, toxic, half)) for half in (~fold, fold)]
-    features = np.where(np.repeat(fold, np.diff(counts))[:, None], *halves)
+def train(texts: list[bytes], toxic: np.ndarray) -> Model:
+    """Fit a model to labelled texts, which are read in parts to save memory."""
+    size = np.cumsum([len(t) for t in texts]) // _PART
+    cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
+    parts = list(zip(cuts[:-1], cuts[1:]))
+    read = lambda a, b: _codes(*text_bytes(pa.array(texts[a:b], pa.binary())))
+    fold = np.arange(len(toxic)) % 2
+    seen = sum(_seen(read(a, b), 2 * fold[a:b] + toxic[a:b]) for a, b in parts)
+    rate = float(toxic.mean())
+    others = [_weigh(seen[:, 2], seen[:, 3], rate), _weigh(seen[:, 0], seen[:, 1], rate)]
+    features, counts = [], [np.zeros(1, np.int64)]
+    for a, b in parts:
+        codes = read(a, b)
+        second = np.repeat(fold[a:b] == 1, np.diff(codes[0]))[:, None]
+        features.append(np.where(second, _features(codes, others[1]), _features(codes, others[0])))
+        counts.append(codes[0][1:] + counts[-1][-1])
+    features, counts = np.concatenate(features), np.concatenate(counts)
     start, size, text = _windows(counts)
     strength = np.append(0, np.cumsum(np.maximum(features, 0).max(1) ** 2))
     strength = strength[start + size] - strength[start]
@@ -237,7 +250,7 @@ def train(texts: list[bytes | None], toxic: np.ndarray) -> Model:
     wrong = (toxic == 1).sum() - np.cumsum(np.where(toxic[order] == 1, 1, -1))
     ties = np.flatnonzero(wrong == wrong.min())
     i = int(ties[len(ties) // 2])
-    return Model(_learn_evidence(codes, toxic, np.ones(len(toxic), bool)), network, float(odds[order[i : i + 2]].mean()))
+    return Model(_weigh(seen[:, 0] + seen[:, 2], seen[:, 1] + seen[:, 3], rate), network, float(odds[order[i : i + 2]].mean()))
 
 
 def _score(model) -> Callable:
