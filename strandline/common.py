@@ -20,28 +20,20 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
 def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``limit`` rows.
 
     The row count is checked with a cheap, bounded action (``limit + 1`` rows
-    at most are counted); the answer is remembered per query plan, so a side
-    table used by several joins is counted once. Beyond the bound the frame
-    is returned unhinted and Spark plans a shuffle join.
+    at most are counted) on every call, as the data behind a plan may have
+    grown. Beyond the bound the frame is returned unhinted and Spark plans a
+    shuffle join.
     """
-    key = (df.semanticHash(), limit)
-    fits = _SIZE_CHECKS.get(key)
-    if fits is None:
-        fits = df.limit(limit + 1).count() <= limit
-        _SIZE_CHECKS[key] = fits
-    return F.broadcast(df) if fits else df
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
 def shared_dir(spark: SparkSession) -> str:
     """Folder all executors can reach, taken from the session's checkpoint
-    directory. Only when the session has none (a local test session) is a
+    directory. A session without one must be local; there a
     fresh local folder created and registered as the checkpoint directory."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="strandline-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -14,7 +14,6 @@ from strandline.operators.ranking import rank_within
 from strandline.sinks import regions as region_sink
 from strandline.sinks.text import write_table
 from strandline.sources.read_groups import parse_read_groups
-from strandline.sources.targets import load_targets
 
 PREPARED_COLUMNS = region_sink.REGION_RECORD_COLUMNS
 
@@ -33,7 +32,7 @@ class Prepared:
 def plan_for(contigs: DataFrame, target: int, targets: DataFrame | None = None) -> DataFrame:
     """Tiles for ``target`` regions, or one region per capture target."""
     if targets is not None:
-        return regions.regions_from_targets(load_targets(targets, contigs).select("line_no", "contig", (F.col("start") - 1).alias("start"), "end"), contigs)
+        return regions.regions_from_targets(targets, contigs)
     return regions.tile_genome(contigs, target)
 
 
@@ -111,12 +110,15 @@ def bam_to_region_alignments(
 
 
 def write_region_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Prepared records written as one sorted output per region."""
+    """Prepared records written as one sorted output per region; fails before
+    any work when the output exists."""
+    path = output or fresh_output(spark, "regions")
+    refuse_existing(spark, path)
     contigs = load(spark, folder, "contigs")
     rg = load(spark, folder, "read_groups")
     plan = plan_for(contigs, _target(spark, folder, None))
     prep = prepare_alignments(load(spark, folder, "alignments"), contigs, rg, plan)
-    out = region_sink.write_region_files(prep.records, contigs, output or fresh_output(spark, "regions"), rg)
+    out = region_sink.write_region_files(prep.records, contigs, path, rg)
     duplicates.release_cached()
     return out
 

@@ -80,7 +80,7 @@ def ingest_sam_text(sam_lines: DataFrame, contigs: DataFrame) -> DataFrame:
     contig = star(g(2))
     rnext = g(6)
     mate_contig = F.when(rnext == "=", contig).otherwise(star(rnext))
-    opt = F.slice(F.col("_f"), 12, 1 << 20)
+    opt = F.slice(F.col("_f"), 12, F.size("_f"))
     parsed = F.transform(
         opt,
         lambda t: F.struct(

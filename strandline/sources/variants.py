@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandline.functions.read_groups import MAX_INT
 from strandline.functions.intervals import locus_key
 from strandline.sources.dictionary import attach_index
 
@@ -17,7 +18,7 @@ def info_map(info) -> F.Column:
         entries,
         lambda e: F.struct(
             F.substring_index(e, "=", 1).alias("key"),
-            F.when(F.instr(e, "=") > 0, F.substring(e, F.instr(e, "=") + 1, 1 << 20)).otherwise(F.lit("")).alias("value"),
+            F.when(F.instr(e, "=") > 0, F.substring(e, F.instr(e, "=") + 1, MAX_INT)).otherwise(F.lit("")).alias("value"),
         ),
     )
     # keep the first occurrence of each key before building the map
@@ -65,7 +66,7 @@ def read_vcf_lines(lines: DataFrame) -> DataFrame:
         F.when(F.get(f, 6) != ".", F.get(f, 6)).alias("filter"),
         F.get(f, 7).alias("info"),
         F.get(f, 8).alias("format"),
-        F.slice(f, 10, 1 << 20).alias("samples"),
+        F.slice(f, 10, F.size(f)).alias("samples"),
     )
 
 
