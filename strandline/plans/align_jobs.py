@@ -14,20 +14,22 @@ from strandline.sources.fastq import fastq_quarantine, ingest_fastq
 from strandline.sources.read_groups import read_group_row
 
 
-def _aligned(spark, folder, max_mismatches=align.DEFAULT_MISMATCHES):
-    reads = ingest_fastq(load(spark, folder, "reads"))
-    genome, contigs = load(spark, folder, "genome"), load(spark, folder, "contigs")
-    k = align.seed_length(reads, max_mismatches)
-    longest = reads.agg(F.max(F.length("seq"))).first()[0] or 1
-    idx = align.SeedIndex(genome, contigs, k, int(longest))
-    cands = align.candidates(reads, idx, max_mismatches)
-    return reads, cands, idx
+def _search(spark, folder, reads, max_mismatches=align.DEFAULT_MISMATCHES):
+    idx = align.SeedIndex(load(spark, folder, "genome"), load(spark, folder, "contigs"), reads, max_mismatches)
+    return align.candidates(reads, idx)
+
+
+def _searched(spark, folder, reads, path):
+    """Candidates written to ``path`` and read back: pairing needs them three
+    times, and the search is by far the dearest step."""
+    write_table(_search(spark, folder, reads), path)
+    return spark.read.parquet(path)
 
 
 def align_reads(spark: SparkSession, folder: str, max_mismatches: int = align.DEFAULT_MISMATCHES) -> DataFrame:
     """Best ungapped placement of every valid read."""
-    reads, cands, _ = _aligned(spark, folder, max_mismatches)
-    best = align.best_placements(reads, cands)
+    reads = ingest_fastq(load(spark, folder, "reads"))
+    best = align.best_placements(reads, _search(spark, folder, reads, max_mismatches))
     return best.select("file", "ordinal", "name", "mate", "contig", "pos", "reverse", "mismatches", "mapq", "cigar")
 
 
@@ -38,7 +40,8 @@ def aligned_records(reads: DataFrame, cands: DataFrame, max_insert: int = pairin
 
 def pair_alignments(spark: SparkSession, folder: str, max_insert: int = pairing.DEFAULT_MAX_INSERT) -> DataFrame:
     """Mate-consistent placements with SAM flags and mate fields."""
-    reads, cands, _ = _aligned(spark, folder)
+    reads = ingest_fastq(load(spark, folder, "reads"))
+    cands = _searched(spark, folder, reads, fresh_output(spark, "candidates"))
     return aligned_records(reads, cands, max_insert).select(*pairing.ALIGNED_COLUMNS)
 
 
@@ -66,7 +69,8 @@ def fastq_to_region_alignments(
     refuse_existing(spark, out)
     raw = load(spark, folder, "reads")
     contigs = load(spark, folder, "contigs")
-    reads, cands, idx = _aligned(spark, folder)
+    reads = ingest_fastq(raw)
+    cands = _searched(spark, folder, reads, f"{out}/candidates")
     reads33 = phred33_reads(reads)
     recs = aligned_records(reads33, cands).withColumn("read_group", F.lit(rg["id"])).withColumn(
         "tags", F.array().cast("array<struct<tag:string,type:string,value:string>>")
@@ -75,7 +79,6 @@ def fastq_to_region_alignments(
     # later step (encodings, preparation, counters) reads the table instead
     # of re-running the alignment.
     write_table(recs, f"{out}/aligned")
-    idx.release()
     recs = spark.read.parquet(f"{out}/aligned")
     rg_table = read_group_row(spark, **rg)
     tgt = target if target is not None else pipelines._target(spark, folder, None)
@@ -103,9 +106,9 @@ def align_only_routed(
     out = output or fresh_output(spark, "align-only")
     refuse_existing(spark, out)
     contigs = load(spark, folder, "contigs")
-    reads, cands, idx = _aligned(spark, folder)
+    reads = ingest_fastq(load(spark, folder, "reads"))
+    cands = _searched(spark, folder, reads, f"{out}/candidates")
     write_table(aligned_records(reads, cands), f"{out}/aligned")
-    idx.release()
     recs = spark.read.parquet(f"{out}/aligned")
     tgt = target if target is not None else pipelines._target(spark, folder, None)
     plan = regions.tile_genome(contigs, int(tgt))
