@@ -33,6 +33,27 @@ def read_stats(aln: DataFrame, contigs: DataFrame, plan: DataFrame, keep_split:
     )
 
 
+def pair_filter_counts(aln: DataFrame, contigs: DataFrame, keep_split: bool = True) -> DataFrame:
+    """One row: ``input, kept, unmapped, dropped_split`` of the pair filter."""
+    return rebind_contigs(aln, contigs).agg(
+        F.count(F.lit(1)).alias("input"),
+        F.count_if(pair_filter_condition(keep_split)).alias("kept"),
+        F.count_if(has_flag("flag", UNMAPPED)).alias("unmapped"),
+    ).withColumn("dropped_split", F.col("input") - F.col("unmapped") - F.col("kept"))
+
+
+def single_read_counts(aln: DataFrame, contigs: DataFrame, plan: DataFrame) -> DataFrame:
+    """One row: ``input, unmapped, unrouted`` of single-end routing; a mapped
+    record is unrouted when neither of its ends lies in a region."""
+    ids = region_ids(aln, plan, False, contigs)
+    unmapped = has_flag("flag", UNMAPPED)
+    return ids.agg(
+        F.count(F.lit(1)).alias("input"),
+        F.count_if(unmapped).alias("unmapped"),
+        F.count_if(~unmapped & (F.coalesce(F.size("region_ids"), F.lit(0)) <= 0)).alias("unrouted"),
+    )
+
+
 def flag_census(aln: DataFrame, by: str = "read_group") -> DataFrame:
     """Per group and each of the 12 SAM flag bits: records carrying the bit
     (0 reported) and all records of the group."""

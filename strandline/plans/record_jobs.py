@@ -11,6 +11,7 @@ from strandline.functions.cigar import alignment_end, five_prime
 from strandline.functions.intervals import format_interval
 from strandline.operators import clean, duplicates, features, filters, islands, qualities, stats
 from strandline.operators.range_join import overlap_join, points_in_intervals
+from strandline.sinks.text import write_beside
 from strandline.sources.dictionary import attach_index
 from strandline.sources.gene_models import load_gene_models
 from strandline.sources.read_groups import parse_read_groups, read_group_row
@@ -59,8 +60,10 @@ WHERE a.flag & 4 = 0 AND (c.contig_idx IS NOT NULL OR m.contig_idx IS NOT NULL)
 """
 
 
-def filter_pairs(spark: SparkSession, folder: str, keep_split: bool = True) -> DataFrame:
-    """Records kept for routing (split pairs kept by default)."""
+def filter_pairs(spark: SparkSession, folder: str, keep_split: bool = True, output: str | None = None) -> DataFrame:
+    """Records kept for routing (split pairs kept by default). Counts of the
+    others are written to ``<output>/filter_counts``."""
+    write_beside(stats.pair_filter_counts(_aln(spark, folder), _contigs(spark, folder), keep_split), output, "filter_counts")
     out = filters.filter_pairs(_aln(spark, folder), _contigs(spark, folder), keep_split)
     return out.select(
         "name", "flag", "contig", "contig_idx", "pos", "mapq", "cigar", "mate_contig",
@@ -151,10 +154,13 @@ WHERE (a.seq IS NOT NULL AND a.qual IS NOT NULL AND length(a.seq) <> length(a.qu
 """
 
 
-def fix_qualities(spark: SparkSession, folder: str) -> DataFrame:
+def fix_qualities(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Records with Phred+64 groups converted to Phred+33; unconvertible
-    records are left out."""
-    return qualities.fix_qualities(_aln(spark, folder)).select(*RECORD)
+    records are written to ``<output>/quality_rejects`` instead."""
+    aln = _aln(spark, folder)
+    encodings = qualities.detected_encodings(aln)
+    write_beside(qualities.fix_quality_rejects(aln, encodings), output, "quality_rejects")
+    return qualities.fix_qualities(aln, encodings).select(*RECORD)
 
 
 def quarantine_bad_qualities(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,8 +202,11 @@ def set_read_group(
     platform: str = "ILLUMINA",
     unit: str = "UNIT1",
     sample: str = "SAMPLE1",
+    output: str | None = None,
 ) -> DataFrame:
-    """Every record stamped with one read group."""
+    """Every record stamped with one read group, which ``<output>/read_groups``
+    describes."""
+    write_beside(read_group_row(spark, id, library, platform, unit, sample), output, "read_groups")
     return stamp_read_group(_aln(spark, folder), id).select(*RECORD)
 
 
@@ -206,11 +215,6 @@ def stamp_read_group(aln: DataFrame, id: str) -> DataFrame:
     return aln.withColumn("read_group", F.lit(id))
 
 
-def stamped_read_groups(spark: SparkSession, **rg) -> DataFrame:
-    """The read-groups table a stamped run adds (one row)."""
-    return read_group_row(spark, **rg)
-
-
 _LB = "\\t(?i:LB):([^\\t]*)"
 
 _DUPLICATE_CTES = f"""
@@ -272,10 +276,12 @@ FROM a LEFT JOIN dup USING (rid)
 """
 
 
-def mark_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record with duplicates flagged (bit 1024)."""
+def mark_duplicates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every record with duplicates flagged (bit 1024). Counts per library are
+    written to ``<output>/duplicate_metrics``."""
     rg = parse_read_groups(load(spark, folder, "read_groups"))
-    out = duplicates.mark_duplicates(_aln(spark, folder), rg)
+    out, metrics = duplicates.mark_duplicates_with_metrics(_aln(spark, folder), rg)
+    write_beside(metrics, output, "duplicate_metrics")
     return out.select("name", "flag", "contig", "pos", "read_group", ((F.col("flag").bitwiseAND(F.lit(1024))) != 0).alias("duplicate"))
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from strandline.common import load
 from strandline.operators.regions import regions_from_targets as _regions_from_targets
 from strandline.operators.regions import tile_genome as _tile_genome
+from strandline.sinks.text import write_beside
 from strandline.sources.dictionary import load_contig_dictionary as _load_dict
 from strandline.sources.gene_models import load_gene_models as _load_gene_models
 from strandline.sources.genome import chunk_genome as _chunk_genome
 from strandline.sources.junctions import load_junctions as _load_junctions
 from strandline.sources.read_groups import parse_read_groups as _parse_read_groups
+from strandline.sources.targets import dropped_targets
 from strandline.sources.targets import load_targets as _load_targets
 from strandline.sources.variants import load_known_sites as _load_known_sites
 from strandline.sources.variants import with_locus_table
@@ -35,9 +37,12 @@ WHERE t."end" > t.start
 """
 
 
-def load_targets(spark: SparkSession, folder: str) -> DataFrame:
-    """Capture targets as 1-based closed intervals on known contigs."""
-    return _load_targets(load(spark, folder, "targets"), load(spark, folder, "contigs"))
+def load_targets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Capture targets as 1-based closed intervals on known contigs. Counts of
+    dropped lines are written to ``<output>/dropped_targets``."""
+    targets, contigs = load(spark, folder, "targets"), load(spark, folder, "contigs")
+    write_beside(dropped_targets(targets, contigs), output, "dropped_targets")
+    return _load_targets(targets, contigs)
 
 
 LOAD_GENE_MODELS_SQL = r"""

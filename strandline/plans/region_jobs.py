@@ -9,6 +9,7 @@ from strandline.common import fresh_output, load
 from strandline.operators import filters, islands, regions, stats
 from strandline.operators.range_join import BIN_WIDTH, overlap_join
 from strandline.operators.ranking import rank_within
+from strandline.sinks.text import write_beside
 from strandline.sources.dictionary import attach_index
 from strandline.sources.fastq import ingest_fastq
 from strandline.sources.targets import load_targets
@@ -200,10 +201,12 @@ def tile_genome(spark: SparkSession, folder: str, target: int = DEFAULT_TARGET)
     return _plan(spark, folder, target)
 
 
-def route_reads(spark: SparkSession, folder: str, target: int = DEFAULT_TARGET) -> DataFrame:
-    """Single-end routing of mapped records to the regions of both ends."""
-    c = load(spark, folder, "contigs")
-    out = regions.route_reads(load(spark, folder, "alignments"), _plan(spark, folder, target), c)
+def route_reads(spark: SparkSession, folder: str, target: int = DEFAULT_TARGET, output: str | None = None) -> DataFrame:
+    """Single-end routing of mapped records to the regions of both ends. Counts
+    of unmapped and unrouted records are written to ``<output>/routing_counts``."""
+    aln, c, plan = load(spark, folder, "alignments"), load(spark, folder, "contigs"), _plan(spark, folder, target)
+    write_beside(stats.single_read_counts(aln, c, plan), output, "routing_counts")
+    out = regions.route_reads(aln, plan, c)
     return out.select("region_id", "name", "flag", "contig", "pos")
 
 

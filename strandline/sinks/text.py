@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from strandline.common import refuse_existing
+from strandline.common import fresh_output, refuse_existing
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -24,3 +24,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         df.write.option("sep", "\t").option("header", True).csv(path)
     else:
         raise ValueError(f"unknown table format: {fmt}")
+
+
+def write_beside(df: DataFrame, output: str | None, name: str) -> None:
+    """Write a job's side table to ``<output>/<name>``; without an output, to a
+    new folder below the session's checkpoint directory."""
+    write_table(df, f"{output or fresh_output(df.sparkSession, 'side-tables')}/{name}")
