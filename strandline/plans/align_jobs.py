@@ -45,11 +45,11 @@ def pair_alignments(spark: SparkSession, folder: str, max_insert: int = pairing.
     return aligned_records(reads, cands, max_insert).select(*pairing.ALIGNED_COLUMNS)
 
 
-def phred33_reads(reads: DataFrame) -> DataFrame:
+def phred33_reads(reads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed reads with Phred+64 files (detected per file from all their
-    records) converted to Phred+33; reads that cannot convert are dropped."""
+    records) converted to Phred+33, and the reads that cannot convert."""
     enc = qualities.detected_encodings(reads, by="file")
-    return qualities.fix_qualities(reads, enc, by="file")
+    return qualities.fix_qualities(reads, enc, by="file"), qualities.fix_quality_rejects(reads, enc, by="file")
 
 
 def fastq_to_region_alignments(
@@ -61,8 +61,8 @@ def fastq_to_region_alignments(
     output: str | None = None,
 ) -> DataFrame:
     """Default run: ingest FASTQ, align and pair, stamp the read group,
-    prepare and write one sorted output per non-empty region. Malformed
-    records, the region plan, counters and metrics are written beside it."""
+    prepare and write one sorted output per non-empty region. Malformed and
+    unconvertible reads, the region plan, counters and metrics are written beside it."""
     rg = {"id": "GROUP1", "library": "LIB1", "platform": "ILLUMINA", "unit": "UNIT1", "sample": "SAMPLE1"}
     rg.update(read_group or {})
     out = output or fresh_output(spark, "fastq-regions")
@@ -71,7 +71,8 @@ def fastq_to_region_alignments(
     contigs = load(spark, folder, "contigs")
     reads = ingest_fastq(raw)
     cands = _searched(spark, folder, reads, f"{out}/candidates")
-    reads33 = phred33_reads(reads)
+    reads33, rejects = phred33_reads(reads)
+    write_table(rejects, f"{out}/quality_rejects")
     recs = aligned_records(reads33, cands).withColumn("read_group", F.lit(rg["id"])).withColumn(
         "tags", F.array().cast("array<struct<tag:string,type:string,value:string>>")
     )
