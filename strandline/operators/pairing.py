@@ -133,3 +133,22 @@ def pair_alignments(placed: DataFrame, cands: DataFrame, max_insert: int = DEFAU
         F.when(rev, reverse_complement(F.upper("seq"))).otherwise(F.col("seq")).alias("seq"),
         F.when(rev, F.reverse("qual")).otherwise(F.col("qual")).alias("qual"),
     )
+
+
+def single_alignments(placed: DataFrame) -> DataFrame:
+    """SAM-style records of reads that have no mates: ``placed`` is the best
+    placement per read. An unplaced read carries flag 4."""
+    rev = F.coalesce("reverse", F.lit(False))
+    return placed.select(
+        "name",
+        F.when(F.col("pos").isNull(), 4).when(rev, 16).otherwise(0).cast("int").alias("flag"),
+        "contig",
+        F.col("pos").cast("long").alias("pos"),
+        F.when(F.col("pos").isNull(), 0).otherwise(F.col("mapq")).cast("int").alias("mapq"),
+        "cigar",
+        F.lit(None).cast("string").alias("mate_contig"),
+        F.lit(None).cast("long").alias("mate_pos"),
+        F.lit(0).cast("long").alias("tlen"),
+        F.when(rev, reverse_complement(F.upper("seq"))).otherwise(F.col("seq")).alias("seq"),
+        F.when(rev, F.reverse("qual")).otherwise(F.col("qual")).alias("qual"),
+    )

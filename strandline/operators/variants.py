@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.intervals import locus_key
+from strandline.operators.range_join import overlap_join
 from strandline.operators.ranking import rank_within
 from strandline.sources.dictionary import attach_index
 
@@ -32,12 +32,6 @@ def sort_variants(variants: DataFrame, contigs: DataFrame) -> DataFrame:
     return rank_within(v, [], sort_key())
 
 
-def with_locus(variants: DataFrame, contigs: DataFrame) -> DataFrame:
-    """Add ``locus = contig_idx * 2^32 + pos - 1`` (null for unknown contigs)."""
-    v = attach_index(variants, contigs, "contig", "contig_idx")
-    return v.withColumn("locus", locus_key("contig_idx", "pos"))
-
-
 def best_variants(variants: DataFrame) -> DataFrame:
     """One row per (contig, pos): the highest QUAL (null lowest), ties to the
     smallest REF, then ALT joined by ',', then shard; exact repeats count
@@ -63,3 +57,28 @@ def merge_variants(variants: DataFrame, contigs: DataFrame, report_all: bool = F
     ``report_all``, else the best call per locus."""
     chosen = variants if report_all else best_variants(variants)
     return sort_variants(chosen, contigs)
+
+
+def annotate_variants(calls: DataFrame, known_sites: DataFrame, exons: DataFrame) -> DataFrame:
+    """Add ``known_ids`` and ``genes`` to calls of distinct (contig, pos).
+
+    A known site matches with the same contig, position and REF and at least
+    one ALT in common, whatever the case; a gene matches when one of its exons,
+    on either strand, shares a base with the call's REF. Both arrays are sorted,
+    and empty when nothing matches. Every call stays.
+    """
+    locus = ["contig", "pos"]
+    upper = lambda alleles: F.transform(alleles, F.upper)
+    alleles = calls.select(*locus, F.upper("ref").alias("ref"), upper("alt").alias("alt"))
+    known = known_sites.filter("id is not null").select(*locus, F.upper("ref").alias("ref"), upper("alt").alias("known_alt"), "id")
+    known = alleles.join(known, [*locus, "ref"]).filter(F.arrays_overlap("alt", "known_alt"))
+    known = known.groupBy(*locus).agg(F.array_sort(F.collect_set("id")).alias("known_ids"))
+
+    spans = calls.filter(F.length("ref") > 0).select(*locus, (F.col("pos") + F.length("ref") - 1).alias("last"))
+    exons = exons.select("contig", F.col("start").alias("e_start"), F.col("end").alias("e_end"), "gene_id").distinct()
+    genes = overlap_join(spans, exons, ["contig"], ("pos", "last"), ("e_start", "e_end"))
+    genes = genes.groupBy(*locus).agg(F.array_sort(F.collect_set("gene_id")).alias("genes"))
+
+    none = F.array().cast("array<string>")
+    found = calls.join(known, locus, "left").join(genes, locus, "left")
+    return found.select(*calls.columns, *(F.coalesce(c, none).alias(c) for c in ("known_ids", "genes")))

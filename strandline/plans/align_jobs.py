@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.common import fresh_output, load, refuse_existing
-from strandline.operators import align, filters, pairing, qualities, regions, stats
+from strandline.operators import align, duplicates, filters, pairing, qualities, regions, stats
 from strandline.plans import pipelines
 from strandline.sinks.text import write_table
+from strandline.sources.dictionary import attach_index
 from strandline.sources.fastq import fastq_quarantine, ingest_fastq
-from strandline.sources.read_groups import read_group_row
+from strandline.sources.read_groups import parse_read_groups, read_group_row
 
 
 def _search(spark, folder, reads, max_mismatches=align.DEFAULT_MISMATCHES):
@@ -91,6 +92,37 @@ def fastq_to_region_alignments(
     return written.select(*pipelines.PREPARED_COLUMNS)
 
 
+def single_end_to_regions(
+    spark: SparkSession,
+    folder: str,
+    target: int | None = None,
+    read_group: dict | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Single-end run: every valid read is aligned on its own, duplicate-marked
+    as a fragment and written to the regions that its ends reach. Malformed and
+    unconvertible reads, the region plan, metrics and counts of input, unplaced
+    and unrouted reads are written beside it."""
+    out = output or fresh_output(spark, "single-end-regions")
+    refuse_existing(spark, out)
+    raw = load(spark, folder, "reads")
+    contigs = load(spark, folder, "contigs")
+    rg_table = read_group_row(spark, **(read_group or {}))
+    group = rg_table.first()["id"]
+    reads, rejects = phred33_reads(ingest_fastq(raw))
+    placed = align.best_placements(reads, _search(spark, folder, reads))
+    write_table(pairing.single_alignments(placed).withColumn("read_group", F.lit(group)), f"{out}/aligned")
+    recs = spark.read.parquet(f"{out}/aligned")
+    plan = pipelines.plan_for(contigs, pipelines._target(spark, folder, target))
+    marked, metrics = duplicates.mark_duplicates_with_metrics(filters.drop_unmapped(recs), parse_read_groups(rg_table), persist=True)
+    routed = regions.route_reads(attach_index(marked, contigs, "contig", "contig_idx"), plan, contigs)
+    counts = stats.single_read_counts(recs, contigs, plan)
+    prep = pipelines.Prepared(routed.select(*pipelines.PREPARED_COLUMNS), plan, rejects, metrics, counts)
+    written = pipelines.write_prepared(prep, contigs, rg_table, out, fresh=False)
+    write_table(fastq_quarantine(raw), f"{out}/fastq_quarantine")
+    return written
+
+
 ALIGN_ONLY_COLUMNS = ["region_id", "contig_idx", "pos", "name", "flag", "contig", "mapq", "cigar", "mate_contig", "mate_pos", "tlen", "seq", "qual"]
 
 
@@ -118,3 +150,17 @@ def align_only_routed(
     write_table(routed, f"{out}/routed")
     write_table(stats.read_stats(recs, contigs, plan, keep_split), f"{out}/read_stats")
     return spark.read.parquet(f"{out}/routed")
+
+
+def prepare_run(spark: SparkSession, folder: str, mode: str = "paired", **options) -> DataFrame:
+    """Start a run by its kind of input: ``paired`` or ``single`` FASTQ reads,
+    ``aligned`` records, or ``align_only``. Options are those of the run."""
+    runs = {
+        "paired": fastq_to_region_alignments,
+        "single": single_end_to_regions,
+        "aligned": pipelines.bam_to_region_alignments,
+        "align_only": align_only_routed,
+    }
+    if mode not in runs:
+        raise ValueError(f"mode must be one of {', '.join(runs)}, not {mode!r}")
+    return runs[mode](spark, folder, **options)

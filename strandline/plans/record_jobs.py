@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strandline.common import load
 from strandline.functions.cigar import alignment_end, five_prime
 from strandline.functions.intervals import format_interval
-from strandline.operators import clean, duplicates, features, filters, islands, qualities, stats
+from strandline.operators import clean, coverage, duplicates, features, filters, islands, qualities, stats
 from strandline.operators.range_join import overlap_join, points_in_intervals
 from strandline.sinks.text import write_beside
 from strandline.sources.dictionary import attach_index
@@ -468,3 +468,10 @@ def count_features(spark: SparkSession, folder: str) -> DataFrame:
     """Fragments per gene over exon features (unstranded, MAPQ 10)."""
     exons = load_gene_models(load(spark, folder, "gene_models"), _contigs(spark, folder))
     return features.count_features(_aln(spark, folder), exons)
+
+
+def target_coverage(spark: SparkSession, folder: str, min_depth: int = coverage.MIN_DEPTH) -> DataFrame:
+    """Depth over each capture target, without duplicates."""
+    contigs = _contigs(spark, folder)
+    marked = duplicates.mark_duplicates(_aln(spark, folder), parse_read_groups(load(spark, folder, "read_groups")))
+    return coverage.target_coverage(marked, load_targets(load(spark, folder, "targets"), contigs), contigs, min_depth)

@@ -12,6 +12,7 @@ from strandline.sinks.text import write_lines, write_table
 from strandline.sources.counts import parse_count_lines as _parse_count_lines
 from strandline.sources.counts import skipped_count_lines
 from strandline.sources.fastq import ingest_fastq
+from strandline.sources.gene_models import load_gene_models
 from strandline.sources.junctions import load_junctions
 
 _ALT = "array_to_string(alt, ',')"
@@ -131,6 +132,36 @@ def combine_variant_shards(spark: SparkSession, folder: str, report_all: bool =
     return ranked.select(*VCF_COLUMNS)
 
 
+ANNOTATE_VARIANTS_SQL = rf"""
+WITH calls AS ({BEST_VARIANTS_SQL}),
+known AS (
+  SELECT c.contig, c.pos, list_sort(list(DISTINCT k.id)) AS ids
+  FROM calls c JOIN known_sites k ON k.contig = c.contig AND k.pos = c.pos AND upper(k.ref) = upper(c.ref)
+  WHERE k.id IS NOT NULL
+    AND list_has_any(list_transform(k.alt, lambda x: upper(x)), list_transform(c.alt, lambda x: upper(x)))
+  GROUP BY c.contig, c.pos),
+exons AS (
+  SELECT contig, start, "end", regexp_extract(attributes, '(?:^|;)\s*gene_id\s+"([^"]*)"', 1) AS gene_id
+  FROM gene_models
+  WHERE feature_type = 'exon' AND regexp_matches(attributes, '(?:^|;)\s*gene_id\s+"[^"]*"')),
+hit AS (
+  SELECT c.contig, c.pos, list_sort(list(DISTINCT e.gene_id)) AS genes
+  FROM calls c JOIN exons e ON e.contig = c.contig AND e.start <= c.pos + length(c.ref) - 1 AND e."end" >= c.pos
+  GROUP BY c.contig, c.pos)
+SELECT c.contig, c.pos, c.ref, c.alt, c.qual, coalesce(k.ids, []) AS known_ids, coalesce(h.genes, []) AS genes
+FROM calls c LEFT JOIN known k ON k.contig = c.contig AND k.pos = c.pos
+LEFT JOIN hit h ON h.contig = c.contig AND h.pos = c.pos
+"""
+
+
+def annotate_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The best call per locus with the known sites it matches and the genes
+    whose exons it touches."""
+    calls = variants.best_variants(load(spark, folder, "variant_calls")).select("contig", "pos", "ref", "alt", "qual")
+    exons = load_gene_models(load(spark, folder, "gene_models"), load(spark, folder, "contigs"))
+    return variants.annotate_variants(calls, load(spark, folder, "known_sites"), exons)
+
+
 def parse_count_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Count-file lines parsed into (shard, line, feature, count)."""
     return _parse_count_lines(load(spark, folder, "count_lines"))
