@@ -1,60 +1,53 @@
 """Numbered text lines from files, for the text-format loaders.
 
-Spark's text reader does not keep line numbers, and record boundaries in
-FASTQ, SAM or FASTA text must come from line positions. This Python data
-source reads each file in its own partition, streaming it line by line
-(gzip is unpacked on the fly), and yields ``file, line_no, line`` with
-``line_no`` counted from 1. Files must sit on a file system every executor
-mounts under the same path.
+Record boundaries in FASTQ, SAM or FASTA text come from line positions, which
+Spark's text reader doesn't give. It does tell which split of which file a line
+is from, and a task reads each split in order. So lines are numbered within
+their split, and the lines of the splits before are added. Any storage that
+Spark reads will do, compressed files are unpacked, and large plain ones are
+read by several tasks.
 """
 
 from __future__ import annotations
 
-import glob
-import gzip
-import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-LINE_SCHEMA = "file string, line_no long, line string"
+from strandline.common import cut_lineage, small
 
 
-class NumberedLines(DataSource):
-    """``spark.read.format("numbered_lines").load(path_or_glob)``."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "numbered_lines"
-
-    def schema(self) -> str:
-        return LINE_SCHEMA
-
-    def reader(self, schema):
-        return _LineReader(self.options)
-
-
-class _LineReader(DataSourceReader):
-    def __init__(self, options):
-        pattern = options.get("path")
-        if pattern is None:
-            raise ValueError("numbered_lines needs a path")
-        paths = sorted(glob.glob(pattern)) or ([pattern] if os.path.isfile(pattern) else [])
-        self.paths = [p for p in paths if os.path.isfile(p)]
-
-    def partitions(self):
-        return [InputPartition(p) for p in self.paths]
-
-    def read(self, partition):
-        path = partition.value
-        opener = gzip.open if path.endswith(".gz") else open
-        name = os.path.basename(path)
-        with opener(path, "rt", encoding="ascii", errors="replace", newline="") as fh:
-            for i, line in enumerate(fh, start=1):
-                yield (name, i, line.rstrip("\r\n"))
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``n``, a line's number in its split from 1. A task has the lines of
+    a split together and in order."""
+    split, seen = None, 0
+    for rows in batches:
+        if not rows.num_rows:
+            continue
+        file, block = rows.column("file").dictionary_encode(), rows.column("block").to_numpy()
+        code = file.indices.to_numpy()
+        new = np.ones(rows.num_rows, bool)
+        new[1:] = (code[1:] != code[:-1]) | (block[1:] != block[:-1])
+        at = np.arange(rows.num_rows)
+        n = at - np.maximum.accumulate(np.where(new, at, 0)) + 1
+        if (file[0].as_py(), block[0]) == split:
+            until = np.flatnonzero(new)[1] if new.sum() > 1 else len(n)
+            n[:until] += seen
+        split, seen = (file[-1].as_py(), block[-1]), int(n[-1])
+        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(n)], [*rows.schema.names, "n"])
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every file matching ``path`` (a file or a glob)."""
-    spark.dataSource.register(NumberedLines)
-    return spark.read.format("numbered_lines").load(path)
+    """``file, line_no, line`` of every file that ``path`` (a file, folder or
+    glob) names: the full path, the number from 1, and the text without its line
+    end. The files must not change while they are read."""
+    text = spark.read.option("lineSep", "\n").text(path)
+    lines = text.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("lines"))
+    splits = cut_lineage(splits.select("file", "block", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("before")))
+    numbered = lines.mapInArrow(_number, "file string, block long, line string, n long")
+    return numbered.join(small(splits), ["file", "block"]).select("file", (F.col("before") + F.col("n")).alias("line_no"), F.regexp_replace("line", r"\r+\z", "").alias("line"))

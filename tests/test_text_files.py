@@ -13,5 +13,25 @@ def test_fastq_files_to_reads(spark, tmp_path):
         fh.write("@s 1:N:0:A\nGGGG\n+\nIIII\n")
     lines = read_numbered_lines(spark, str(tmp_path / "*.fq*"))
     assert lines.count() == 12
-    got = sorted((r.file, r.ordinal, r.name, r.mate, r.qual) for r in ingest_fastq(read_fastq_text(lines)).collect())
+    got = sorted((r.file.split("/")[-1], r.ordinal, r.name, r.mate, r.qual) for r in ingest_fastq(read_fastq_text(lines)).collect())
     assert got == [("a.fq", 0, "r1", 1, "@III"), ("a.fq", 1, "r1", 2, "IIII"), ("b.fq.gz", 0, "s", 0, "IIII")]
+
+
+def test_line_numbers_in_split_files(spark, tmp_path):
+    """Files of one name stay apart, and splits don't change the numbers."""
+    expected = []
+    for folder, n in (("a", 3000), ("b", 10), ("c", 0)):
+        (tmp_path / folder).mkdir()
+        lines = [f"{folder} {i} {'x' * (i % 37)}" for i in range(n)]
+        (tmp_path / folder / "reads.fq").write_text("".join(x + "\r\n" for x in lines))
+        expected += [(folder, i + 1, x) for i, x in enumerate(lines)]
+    sizes = {"spark.sql.files.maxPartitionBytes": "7000", "spark.sql.files.openCostInBytes": "10", "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        got = read_numbered_lines(spark, f"{tmp_path}/*/reads.fq").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.file.split("/")[-2], r.line_no, r.line) for r in got) == expected
