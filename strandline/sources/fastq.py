@@ -8,9 +8,11 @@ are the two mates of one fragment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strandline.sources.text_lines import read_numbered_lines
+
 READ_COLUMNS = ["file", "ordinal", "name", "mate", "seq", "qual"]
 
 
@@ -73,3 +75,10 @@ def read_fastq_text(lines: DataFrame) -> DataFrame:
         F.max(F.when(part == 2, F.col("line"))).alias("plus"),
         F.max(F.when(part == 3, F.col("line"))).alias("qual"),
     ).fillna("", ["header", "seq", "plus", "qual"])
+
+
+def scan_fastq_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw records of all FASTQ files that ``path`` names, plain or compressed:
+    ``file`` (the full path), ``ordinal`` from 0 and the four lines as they are.
+    Nothing is validated."""
+    return read_fastq_text(read_numbered_lines(spark, path)).select("file", "ordinal", "header", "seq", "plus", "qual")
