@@ -5,6 +5,9 @@ themselves go, one document of each group of near copies stays, passages that an
 earlier document holds are cut, documents with benchmark passages go, and the
 rest is packed into token sequences. Each result is written as Parquet and read
 again, so a lost executor never costs more than one stage.
+
+Ids may be missing or repeated. The first stage gives every document a number of
+its own, in the order of the ids, and the later ones tell documents apart by it.
 """
 
 from __future__ import annotations
@@ -17,20 +20,39 @@ from strandline.llm import contamination, near_duplicates, packing, repeats, rep
 from strandline.llm.queries import tokenizer_file
 
 
+NUMBER = "document_number"
+
+
+def number_documents(docs: DataFrame) -> DataFrame:
+    """Add a unique number in the order of doc_id, null last. Documents with the
+    same id follow the hash of their text."""
+    rows = docs.count()
+    order = [F.col("doc_id").cast("long").asc_nulls_last(), F.xxhash64("text"), F.col(NUMBER)]
+    # The place in the input spreads documents with equal ids and texts over tasks.
+    placed = docs.withColumn(NUMBER, F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Spark's number holds the task above 33 bits; a smaller one takes less room in later shuffles.
+    return placed.withColumn(NUMBER, F.monotonically_increasing_id()).withColumn(NUMBER, F.shiftright(NUMBER, 33) * rows + F.col(NUMBER).bitwiseAND(F.lit((1 << 33) - 1)))
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Number and text, for operators that tell documents apart by doc_id."""
+    return docs.select(F.col(NUMBER).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    rejected = rejected.select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("_rejected")), "left_anti")
+    return docs.join(rejected.select(F.col("doc_id").alias(NUMBER)), NUMBER, "left_anti").select(docs.columns)
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop very short documents and those that repeat themselves."""
-    return repetition.keep_varied(docs)
+    """Number the documents; drop very short ones and those that repeat
+    themselves."""
+    return repetition.keep_varied(number_documents(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group that shares at least 80 % of its
     five-word shingles."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
+    return _without(docs, near_duplicates.near_duplicates(_numbered(docs)).where("not kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +66,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    return _without(docs, contamination.find_benchmark_text(docs, load(spark, folder, "benchmark")).where("size(items) > 0"))
+    return _without(docs, contamination.find_benchmark_text(_numbered(docs), load(spark, folder, "benchmark")).where("size(items) > 0"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
