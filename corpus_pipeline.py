@@ -58,9 +58,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document holds; drop
     documents of which nothing is left."""
-    found = repeats.remove_repeats(docs, as_text=True, carry=docs.columns).where("n_removed = 0 or trim(kept) != ''")
+    own = {"doc_id": "_own_id", NUMBER: "doc_id"}
+    carried = [own.get(c, c) for c in docs.columns if c != NUMBER]
+    found = repeats.remove_repeats(docs.select(*(F.col(f"`{c}`").alias(own.get(c, c)) for c in docs.columns)), as_text=True, carry=carried).where("n_removed = 0 or trim(kept) != ''")
     cut = F.col("n_removed") > 0
-    changed = {"text": F.when(cut, F.col("kept")).otherwise(F.col("rest.text")), "n_chars": F.when(cut, F.char_length("kept")).otherwise(F.col("rest.n_chars") if "n_chars" in docs.columns else None)}
+    changed = {
+        "doc_id": F.col("rest._own_id"),
+        NUMBER: F.col("doc_id"),
+        "text": F.when(cut, F.col("kept")).otherwise(F.col("rest.text")),
+        "n_chars": F.when(cut, F.char_length("kept")).otherwise(F.col("rest.n_chars") if "n_chars" in docs.columns else None),
+    }
     return found.select(*(changed.get(c, F.col(f"rest.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
 
 

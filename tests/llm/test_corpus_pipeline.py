@@ -52,3 +52,13 @@ def test_benchmark_text_takes_no_other_document_of_its_id(spark, tmp_path, share
     others = [(shared, made_up_text(k)) for k in (5, 6)]
     docs = written(spark, tmp_path, "leaks", rows_of((shared, f"{made_up_text(7)} {item}"), *others))
     assert found(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))) == sorted(others, key=repr)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages])
+def test_one_of_each_group_of_equal_rows_stays(spark, tmp_path, stage):
+    loaded_twice, without_id, other = (5, made_up_text(8)), (None, made_up_text(9)), (5, made_up_text(10))
+    docs = written(spark, tmp_path, "copies", rows_of(*[loaded_twice] * 3, *[without_id] * 3, other))
+    left = stage(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert found(left) == sorted([loaded_twice, without_id, other], key=repr)
+    assert left.exceptAll(docs).isEmpty()
