@@ -3,6 +3,7 @@
 A page's own structure says what is article and what is furniture: the text
 inside ``article`` or ``main`` counts, or the whole body if a page has neither,
 without elements whose name, role, class or id marks them as something else.
+Classes and ids count as whole words: "sidebar" is one, "has-sidebar" is not.
 """
 
 from __future__ import annotations
@@ -25,29 +26,63 @@ _TOKEN = re.compile(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-_LEFT_OPEN = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+# Elements whose end tag may be left out, and which of them a new one ends.
+_CELLS = {"p", "td", "th"}
+_LEFT_OPEN = {"p": {"p"}, "li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}, "tr": {*_CELLS, "tr"}, "td": _CELLS, "th": _CELLS, "option": {"option"}}
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_ENDS_P = _HEADINGS | set("address article aside blockquote details dialog div dl fieldset figcaption figure footer form header hgroup hr main menu nav ol pre search section table ul".split())
 _FURNITURE = set("nav menu header footer aside form button select fieldset dialog head".split())
+_ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
+_MARK = r"""(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notice|newsletter|navigation|nav|menu|breadcrumbs?|
+    sidebar|footer|header|contentinfo|complementary|search|share|social|related|comments?|replies|disqus|popup|modal)"""
+# Also names made of several marks, or of a mark and a word that says nothing else, such as "site-footer" or "comment-list".
 _MARKED = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|navigation|nav|menu|breadcrumbs?|
-    sidebar|footer|header|contentinfo|complementary|search|share|social|related|comments?|replies|disqus|popup|modal)(?![a-z])""",
-    re.I | re.X,
+    rf"""(?:(?:site|main|top|bottom|global|primary|secondary)[-_]+)?{_MARK}
+    (?:[-_]*(?:{_MARK}|area|articles|bar|block|body|box|buttons?|container|content|form|inner|items?|links?|list|posts|section|slot|text|unit|widget|wrap|wrapper|[0-9]+(?:x[0-9]+)?)(?![a-z]))*""",
+    re.X,
 )
 _LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([a-z]+)""", re.I)
 
 
+# How text counts: not at all, if there is no article, if the only articles are in or are marked elements, and always.
+_DROPPED, _BODY, _SPARE, _ARTICLE = range(4)
+
+
+def _marks(attributes: str) -> set[str]:
+    """Words of class, id and role that mark an element as furniture."""
+    if "=" not in attributes:
+        return set()
+    values = (m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes) if m[1].lower() in ("class", "id", "role"))
+    return {x for value in values for x in value.lower().split() if _MARKED.fullmatch(x)}
+
+
+def _kind(name: str, marks: set[str], around: int) -> int:
+    """How the text of an element counts that stands in one of kind ``around``."""
+    if name == "main":
+        return _ARTICLE
+    if name == "article":
+        return _SPARE if marks or around in (_DROPPED, _SPARE) else _ARTICLE
+    if name in ("html", "body"):
+        return around
+    if around >= _SPARE:  # an article's own header and headings belong to it
+        furniture = name not in _HEADINGS and (name in _FURNITURE - {"header"} or bool(marks - {"header"}))
+    else:
+        furniture = name in _FURNITURE or bool(marks)
+    return _DROPPED if furniture else around
+
+
 def main_text(page: str) -> str:
     """The article's blocks, parted by an empty line."""
-    blocks: dict[bool, list[str]] = {True: [], False: []}
+    blocks: list[list[str]] = [[], [], [], []]
     piece: list[str] = []
-    open_: list[tuple[str, bool, bool]] = [("", False, False)]  # name, dropped, in the article
+    open_: list[tuple[str, int]] = [("", _BODY)]
     at = 0
 
     def close_block() -> None:
-        _, dropped, article = open_[-1]
         text = " ".join(html.unescape("".join(piece)).split())
         piece.clear()
-        if text and not dropped:
-            blocks[article].append(text)
+        if text:
+            blocks[open_[-1][1]].append(text)
 
     for token in _TOKEN.finditer(page):
         piece.append(page[at : token.start()])
@@ -55,7 +90,8 @@ def main_text(page: str) -> str:
         name = (token["name"] or "").lower()
         if not name:
             continue
-        if name in _INLINE and not (token["rest"] and _MARKED.search(token["rest"])) and not any(x[0] == name for x in open_[-1:]):
+        marks = _marks(token["rest"]) if token["rest"] else set()
+        if name in _INLINE and not marks and open_[-1][0] != name:
             if name == "br":
                 piece.append(" ")
             continue
@@ -64,13 +100,18 @@ def main_text(page: str) -> str:
             depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == name), 0)
             if depth:
                 del open_[depth:]
-        elif name not in _VOID and name not in _LEFT_OPEN and not token["rest"].endswith("/"):
-            _, dropped, article = open_[-1]
-            furniture = name in _FURNITURE and not (name == "header" and article) or bool(_MARKED.search(token["rest"]))
-            open_.append((name, dropped or furniture and name not in ("html", "body"), article or name in ("article", "main")))
+            continue
+        ended = _LEFT_OPEN.get(name) or ({"p"} if name in _ENDS_P else set())
+        depth = len(open_)
+        while ended and open_[depth - 1][0] in _LEFT_OPEN:
+            depth -= 1
+            if open_[depth][0] in ended:
+                del open_[depth:]
+        if name not in _VOID and not token["rest"].endswith("/"):
+            open_.append((name, _kind(name, marks, open_[-1][1])))
     piece.append(page[at:])
     close_block()
-    return "\n\n".join(blocks[True] or blocks[False])
+    return "\n\n".join(blocks[_ARTICLE] or blocks[_SPARE] or blocks[_BODY])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -100,6 +100,26 @@ def test_pages():
     assert pages.main_text("") == "" and pages.main_text("plain <b>text") == "plain text"
 
 
+@pytest.mark.parametrize("wrapper", ["layout has-sidebar", "no-sidebar", "with-header", "sidebar", "header menu"])
+@pytest.mark.parametrize("name", ["article", "main"])
+def test_pages_keep_articles_in_any_wrapper(wrapper, name):
+    page = f'<body><div class="{wrapper}"><{name}><div class="post-header"><h1 class="header">Title</h1></div><p>Text</{name}></div><div class="site-footer">Foot</div>'
+    assert pages.main_text(page) == "Title\n\nText"
+
+
+def test_pages_without_article_keep_wrapped_text():
+    page = '<div id="page" class="layout has-sidebar"><div class="article-header"><h1>Title</h1></div><p>Text</p><div class="sidebar">Side</div></div>'
+    assert pages.main_text(page) == "Title\n\nText"
+
+
+def test_pages_drop_marked_paragraphs_items_and_cells():
+    page = """<article><p class="ad">Buy<p>One</p><ul><li class='share'>Share<p>it</p><li>Two</ul><dl><dt>Three<dd id=promo>Now<dd>Four</dl>
+    <table><tr><td id="sidebar">Side<td>Five<tr class="ad"><td>Buy<tr><td>Six</table><p class="ad">Buy <span>more</span></p>Seven
+    <p data-id="ad" title="class=ad">Eight</p></article>"""
+    assert pages.main_text(page).split() == ["One", "Two", "Three", "Four", "Five", "Six", "Seven", "Eight"]
+    assert pages.main_text("<article>Text</article><div class='related'><article>Other</article></div>") == "Text"
+
+
 def test_near_duplicates(docs):
     def shingles(t):
         w = (t or "").lower().encode().split()
