@@ -72,8 +72,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    return _without(docs, contamination.find_benchmark_text(_numbered(docs), load(spark, folder, "benchmark")).where("size(items) > 0"))
+    """Drop documents that hold ten successive words of a benchmark item, or that
+    consist mostly of shorter items. A short item alone, such as "Yes", proves
+    nothing."""
+    words = F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    benchmark = load(spark, folder, "benchmark").select(F.when(words >= contamination.WINDOW, "long").otherwise("short").alias("item_id"), "text")
+    found = contamination.find_benchmark_text(_numbered(docs), benchmark)
+    n_hit = F.aggregate(F.zip_with("hit_from", "hit_to", lambda a, b: b - a), F.lit(0).cast("long"), lambda n, x: n + x)
+    return _without(docs, found.where(F.array_contains("items", "long") | (2 * n_hit > F.col("n_words"))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

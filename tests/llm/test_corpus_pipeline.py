@@ -62,3 +62,14 @@ def test_one_of_each_group_of_equal_rows_stays(spark, tmp_path, stage):
     assert left.columns == docs.columns
     assert found(left) == sorted([loaded_twice, without_id, other], key=repr)
     assert left.exceptAll(docs).isEmpty()
+
+
+def test_short_benchmark_items_only_take_documents_made_of_them(spark, tmp_path):
+    passage = made_up_text(11, 10)
+    items = [(1, "Yes"), (2, " ".join(WORDS[:9])), (3, passage)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    plain, short = made_up_text(12), " ".join(WORDS[:9])
+    rows = [(1, f"{plain} yes"), (2, f"{plain} {short}"), (3, f"{plain} {passage}"), (4, f"{short} {' '.join(WORDS[20:28])} yes yes yes")]
+    docs = written(spark, tmp_path, "short", rows_of(*rows))
+    assert docs.count() == 4
+    assert [i for i, _ in found(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)))] == [1, 2]
