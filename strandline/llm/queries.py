@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.common import load
-from strandline.llm import contamination, languages, near_duplicates, packing, pages, repeats, repetition, sharding, tokens, toxicity
+from strandline.llm import contamination, filter_audit, languages, lexical_search, near_duplicates, packing, pages, repeats, repetition, sharding, tokens, toxicity
 
 SHARDS = 24
 
@@ -84,3 +84,13 @@ def identify_record_languages(spark: SparkSession, folder: str) -> DataFrame:
     none = F.lit(None).cast("string")
     texts = docs.select(F.col("doc_id").cast("long"), F.lit(None).cast("long"), "text", none, none, F.col("source"), none)
     return languages.identify_languages(found.union(texts), languages.sample_likelihoods(docs)).drop("declared", "suffix", "host", "domain")
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.search(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+
+
+def audit_quality_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return filter_audit.audit_filters(load(spark, folder, "documents"), load(spark, folder, "labels"))
