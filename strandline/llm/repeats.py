@@ -94,29 +94,35 @@ def _keys(span: int) -> Callable:
             key, text = key[order], text[order]
             new = np.ones(len(key), bool)
             new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
-            key, doc = key[new], rows.column("_doc").to_numpy()[text[new]]
+            key, text = key[new], text[new]
+            doc, part = (rows.column(c).to_numpy()[text] for c in ("_doc", "_part"))
             head = np.ones(len(key), bool)
             head[1:] = key[1:] != key[:-1]
             shared = ~(head & np.append(head[1:], True)[: len(head)])
             at = np.concatenate([key[head], mix(key[shared] ^ mix(doc[shared].view(np.uint64)))]).view(np.int64)
             known = np.concatenate([np.zeros(head.sum(), np.int64), key[shared].view(np.int64)])
             empty = np.arange(len(at)) < head.sum()
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(np.concatenate([doc[head], doc[shared]])), pa.array(known, mask=empty)], ["at", "_doc", "key"])
+            own = [pa.array(np.concatenate([x[head], x[shared]])) for x in (doc, part)]
+            yield pa.RecordBatch.from_arrays([pa.array(at), *own, pa.array(known, mask=empty)], ["at", "_doc", "_part", "key"])
 
     return run
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys that more than one row holds, from rows in the order of ``at``. The
-    first and last of a batch pass unchecked; the next step finds out."""
+    """Keys that more than one document holds, from rows in the order of ``at``
+    and document. The first and last of a batch pass unchecked; the next step
+    finds out."""
     for rows in batches:
-        at, key = rows.column("at").to_numpy(), rows.column("key")
+        at, doc, part = (rows.column(c).to_numpy() for c in ("at", "_doc", "_part"))
+        new = np.ones(len(at), bool)
+        new[1:] = (at[1:] != at[:-1]) | (doc[1:] != doc[:-1]) | (part[1:] != part[:-1])
+        at, doc, part, key = at[new], doc[new], part[new], rows.column("key").filter(pa.array(new))
         known = pc.is_valid(key).to_numpy(zero_copy_only=False)
         same = np.ones(len(at) + 1, bool)
         same[1:-1] = at[1:] == at[:-1]
         keep = known | same[1:] | same[:-1]
         value = np.where(known, pc.fill_null(key, 0).to_numpy(), at)
-        yield pa.RecordBatch.from_arrays([pa.array(rows.column("_doc").to_numpy()[keep]), pa.array(value[keep].astype(np.uint32).view(np.int32))], ["_doc", "key"])
+        yield pa.RecordBatch.from_arrays([pa.array(doc[keep]), pa.array(part[keep]), pa.array(value[keep].astype(np.uint32).view(np.int32))], ["_doc", "_part", "key"])
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,12 +179,16 @@ def _strings(span: int) -> Callable:
             wanted = np.unique(mix(flat.flatten().to_numpy().view(np.uint32).astype(np.uint64) ^ mix(owner + np.uint64(1))))
             own = mix((key & _LOW) ^ mix(text.astype(np.uint64) + np.uint64(1)))
             doc, crc = rows.column("_doc").to_numpy(), rows.column("_crc").to_numpy()
+            # Equal rows have equal repeats, so one of them asks for all.
+            asks = np.zeros(len(doc), bool)
+            asks[np.unique(mix(doc.view(np.uint64)) ^ crc.view(np.uint64), return_index=True)[1]] = True
             copied = rows.column("copied")
             parent = pc.list_parent_indices(copied).to_numpy()
             whole = np.unique(parent[(crc[parent] == copied.flatten().to_numpy()) & (np.diff(cuts)[parent] >= span)])
+            hit = asks[text] & ~np.isin(text, whole)
+            whole = whole[asks[whole]]
             n = (np.diff(cuts)[whole] - span + 1).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (mix(doc[whole].view(np.uint64)).view(np.int64), doc[whole], _place(crc[whole], 0), n)] + [pa.nulls(len(whole), pa.binary())], _ASKED_NAMES)
-            hit = ~np.isin(text, whole)
             hit &= wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own if len(wanted) else False
             place, run_ = _spread(first[hit], last[hit])
             if not len(place):
@@ -260,8 +270,9 @@ def _cut(span: int, as_text: bool) -> Callable:
     return run
 
 
-def _order(doc_id: Column) -> Column:
-    return F.coalesce(doc_id.cast("long"), F.lit(_LAST))
+def _part(crc: Column) -> Column:
+    """Tells documents without an id apart; 0 for all others."""
+    return F.when(F.col("_doc") == _LAST, crc).otherwise(0).alias("_part")
 
 
 def remove_repeats(docs: DataFrame, span: int = SPAN, as_text: bool = False, carry: list[str] | None = None) -> DataFrame:
@@ -276,21 +287,21 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, as_text: bool = False, car
     ``span`` bytes stay whole; other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = docs.select(_order(F.col("doc_id")).alias("_doc"), F.crc32(text).alias("_crc"), text.alias("_text"), F.struct(F.lit(None).cast("int").alias("_"), *(F.col(f"`{c}`") for c in carry or [])).alias("rest"))
-    same = ["_crc", "_hash", "_size"]
-    named = texts.select("_doc", "_crc", F.xxhash64("_text").alias("_hash"), F.octet_length("_text").alias("_size")).where(F.col("_size") >= span)
-    copies = named.join(named.groupBy(*same).agg(F.min("_doc").alias("_first")), same).where("_doc > _first")
-
-    keys = texts.select("_doc", "_text").mapInArrow(_keys(span), "at long, _doc long, key long").repartition("at").sortWithinPartitions("at")
-    keys = keys.mapInArrow(_shared_keys, "_doc long, key int").withColumn("copied", F.lit(None).cast("long"))
-    keys = keys.union(copies.select("_doc", F.lit(None).cast("int"), "_crc"))
-    keys = keys.groupBy("_doc").agg(F.collect_list("key").alias("keys"), F.collect_list("copied").alias("copied"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("_doc"), F.crc32(text).alias("_crc"), text.alias("_text"), F.struct(F.lit(None).cast("int").alias("_"), *(F.col(f"`{c}`") for c in carry or [])).alias("rest"))
+    texts = texts.select("_doc", _part(F.col("_crc")), "_crc", "_text", "rest")
+    own, same = ["_doc", "_part"], ["_crc", "_hash", "_size"]
+    named = texts.select(*own, "_crc", F.xxhash64("_text").alias("_hash"), F.octet_length("_text").alias("_size")).where(F.col("_size") >= span)
+    copies = named.join(named.groupBy(*same).agg(F.min("_doc").alias("_first")), same).where("_doc > _first").select(*own, F.lit(None).cast("int"), "_crc").distinct()
+
+    keys = texts.select(*own, "_text").mapInArrow(_keys(span), "at long, _doc long, _part long, key long").repartition("at").sortWithinPartitions("at", *own)
+    keys = keys.mapInArrow(_shared_keys, "_doc long, _part long, key int").withColumn("copied", F.lit(None).cast("long"))
+    keys = keys.union(copies).groupBy(*own).agg(F.collect_list("key").alias("keys"), F.collect_list("copied").alias("copied"))
     # Both joins with the texts are on the same key, so these are shuffled once.
     texts = texts.mapInArrow(_packed, texts.schema)
-    strings = texts.join(keys.hint("merge"), "_doc").mapInArrow(_strings(span), _ASKED)
+    strings = texts.join(keys.hint("merge"), own).mapInArrow(_strings(span), _ASKED)
     repeats = strings.repartition("at").sortWithinPartitions("at", "_doc").mapInArrow(_settle(span), "_doc long, place long, n int")
-    spans = repeats.groupBy("_doc").agg(F.collect_list(F.struct("place", "n")).alias("spans"))
+    spans = repeats.groupBy("_doc", _part(F.shiftrightunsigned("place", 32))).agg(F.collect_set(F.struct("place", "n")).alias("spans"))
     none = F.array().cast("array<struct<place:long,n:int>>")
-    found = texts.join(spans.hint("merge"), "_doc", "left")
+    found = texts.join(spans.hint("merge"), own, "left")
     found = found.select(F.nullif("_doc", F.lit(_LAST)).alias("doc_id"), "_crc", "_text", "rest", F.coalesce("spans", none).alias("spans"))
     return found.mapInArrow(_cut(span, as_text), f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}, rest {texts.schema['rest'].dataType.simpleString()}")
