@@ -59,13 +59,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Cut passages of 50 bytes or more that an earlier document holds; drop
     documents of which nothing is left."""
     own = {"doc_id": "_own_id", NUMBER: "doc_id"}
-    carried = [own.get(c, c) for c in docs.columns if c != NUMBER]
-    found = repeats.remove_repeats(docs.select(*(F.col(f"`{c}`").alias(own.get(c, c)) for c in docs.columns)), as_text=True, carry=carried).where("n_removed = 0 or trim(kept) != ''")
+    numbered = docs.select(*(F.col(f"`{c}`").alias(own.get(c, c)) for c in docs.columns), F.col("text").isNull().alias("_no_text"))
+    # The text itself comes back from the operator, so it isn't carried along.
+    carried = [c for c in numbered.columns if c not in ("doc_id", "text")]
+    found = repeats.remove_repeats(numbered, as_text=True, carry=carried).where("n_removed = 0 or trim(kept) != ''")
     cut = F.col("n_removed") > 0
     changed = {
         "doc_id": F.col("rest._own_id"),
         NUMBER: F.col("doc_id"),
-        "text": F.when(cut, F.col("kept")).otherwise(F.col("rest.text")),
+        "text": F.when(~F.col("rest._no_text"), F.col("kept")),
         "n_chars": F.when(cut, F.char_length("kept")).otherwise(F.col("rest.n_chars") if "n_chars" in docs.columns else None),
     }
     return found.select(*(changed.get(c, F.col(f"rest.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
