@@ -99,8 +99,8 @@ def _keys(span: int) -> Callable:
             head = np.ones(len(key), bool)
             head[1:] = key[1:] != key[:-1]
             shared = ~(head & np.append(head[1:], True)[: len(head)])
-            at = np.concatenate([key[head], mix(key[shared] ^ mix(doc[shared].view(np.uint64)))]).view(np.int64)
-            known = np.concatenate([np.zeros(head.sum(), np.int64), key[shared].view(np.int64)])
+            at = np.concatenate([key[head], mix(key[shared] ^ mix(doc[shared].view(np.uint64))) & _KEY]).view(np.int64)
+            known = np.concatenate([np.zeros(head.sum(), np.int64), (key[shared] & _LOW).view(np.int64)])
             empty = np.arange(len(at)) < head.sum()
             own = [pa.array(np.concatenate([x[head], x[shared]])) for x in (doc, part)]
             yield pa.RecordBatch.from_arrays([pa.array(at), *own, pa.array(known, mask=empty)], ["at", "_doc", "_part", "key"])
@@ -201,7 +201,8 @@ def _strings(span: int) -> Callable:
                 t = text[run_[a]]
                 low, high = place[a], place[b - 1] + 1
                 string = [None] * len(a) if mask is settled else [data[x : y + span - 1].tobytes() for x, y in zip(low.tolist(), high.tolist())]
-                at = mix(doc[t].view(np.uint64)) if mask is settled else key[run_[a]]
+                # Buckets may hold several keys, so fewer bits will do.
+                at = (mix(doc[t].view(np.uint64)) if mask is settled else key[run_[a]]) & _LOW
                 out.append([pa.array(at.view(np.int64)), pa.array(doc[t]), pa.array(_place(crc[t], low - cuts[t])), pa.array((high - low).astype(np.int32)), pa.array(string, pa.binary())])
             for columns in out:
                 yield pa.RecordBatch.from_arrays(columns, _ASKED_NAMES)
