@@ -8,10 +8,15 @@ are the two mates of one fragment.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strandline.sources.text_lines import read_numbered_lines
+from strandline.common import cut_lineage, small
+from strandline.sources.text_lines import read_split_text, split_runs, split_table, without_return
 
 READ_COLUMNS = ["file", "ordinal", "name", "mate", "seq", "qual"]
 
@@ -77,8 +82,51 @@ def read_fastq_text(lines: DataFrame) -> DataFrame:
     ).fillna("", ["header", "seq", "plus", "qual"])
 
 
+def _four_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records that begin in each split. The last may lack lines, which the next
+    splits hold; those are null, and ``has`` tells how many it has."""
+    held, at = None, 0
+
+    def records(lines: pa.Array, split: tuple[str, int], ordinal: int) -> pa.RecordBatch:
+        n = -(-len(lines) // 4)
+        fields = [lines.take(pa.array([4 * i + k if 4 * i + k < len(lines) else None for i in range(n)], pa.int64())) for k in range(4)]
+        has = np.minimum(len(lines) - 4 * np.arange(n), 4)
+        columns = [pa.array([split[0]] * n, pa.string()), pa.array([split[1]] * n, pa.int64()), pa.array(ordinal + np.arange(n)), *fields, pa.array(has.astype(np.int32))]
+        return pa.RecordBatch.from_arrays(columns, ["file", "block", "ordinal", "header", "seq", "plus", "qual", "has"])
+
+    last = None
+    for split, new, rows in split_runs(batches):
+        lines = rows.column("line")
+        if new:
+            if held is not None and len(held):
+                yield records(held, last, at)
+            before = rows.column("before")[0].as_py()
+            # The first lines may belong to a record of the split before.
+            skip, at, held, last = -before % 4, -(-before // 4), lines.slice(0, 0), split
+        skipped = min(skip, len(lines))
+        skip -= skipped
+        held = pa.concat_arrays([held, lines.slice(skipped)])
+        whole = len(held) // 4 * 4
+        if whole:
+            yield records(held.slice(0, whole), split, at)
+            at, held = at + whole // 4, held.slice(whole)
+    if held is not None and len(held):
+        yield records(held, last, at)
+
+
 def scan_fastq_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw records of all FASTQ files that ``path`` names, plain or compressed:
     ``file`` (the full path), ``ordinal`` from 0 and the four lines as they are.
-    Nothing is validated."""
-    return read_fastq_text(read_numbered_lines(spark, path)).select("file", "ordinal", "header", "seq", "plus", "qual")
+    Nothing is validated.
+
+    Each task forms the records that begin in its part of a file, so records are
+    never shuffled. A record that runs into the next part gets its last lines from
+    the table of parts, which holds the first three lines of each."""
+    lines = read_split_text(spark, path)
+    splits = cut_lineage(split_table(lines))
+    placed = lines.join(small(splits.select("file", "block", "before")), ["file", "block"])
+    found = placed.mapInArrow(_four_lines, "file string, block long, ordinal long, header string, seq string, plus string, qual string, has int")
+    found = found.join(small(splits.select("file", "block", "following")), ["file", "block"])
+    fields = ["header", "seq", "plus", "qual"]
+    lines = [F.when(F.col("has") > i, F.col(name)).otherwise(F.get("following", i - F.col("has"))) for i, name in enumerate(fields)]
+    return found.select("file", "ordinal", *(without_return(F.coalesce(line, F.lit(""))).alias(name) for line, name in zip(lines, fields)))
