@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.common import fresh_output, load, refuse_existing
+from strandline.common import cut_lineage, fresh_output, load, refuse_existing
 from strandline.operators import clean, duplicates, filters, qualities, regions, stats
 from strandline.operators.ranking import rank_within
 from strandline.sinks import regions as region_sink
+from strandline.sinks.bam import write_bam
 from strandline.sinks.text import write_table
+from strandline.sources.bam import read_bam
 from strandline.sources.read_groups import parse_read_groups
 
 PREPARED_COLUMNS = region_sink.REGION_RECORD_COLUMNS
@@ -42,6 +44,7 @@ def prepare_alignments(
     read_groups: DataFrame,
     plan: DataFrame,
     keep_split: bool = True,
+    columns: list[str] = PREPARED_COLUMNS,
 ) -> Prepared:
     """Filter pairs, fix quality encodings per read group (quarantining
     records that cannot convert), clean contig overhangs, mark duplicates
@@ -60,7 +63,7 @@ def prepare_alignments(
     marked, metrics = duplicates.mark_duplicates_with_metrics(cleaned, parsed_rg, persist=True)
     routed = regions.route_pairs(marked, plan, contigs)
     counters = stats.read_stats(aln, contigs, plan, keep_split)
-    return Prepared(routed.select(*PREPARED_COLUMNS), plan, rejects, metrics, counters)
+    return Prepared(routed.select(*columns), plan, rejects, metrics, counters)
 
 
 def write_prepared(prep: Prepared, contigs: DataFrame, read_groups: DataFrame | None, path: str, fresh: bool = True) -> DataFrame:
@@ -123,6 +126,24 @@ def write_region_files(spark: SparkSession, folder: str, output: str | None = No
     return out
 
 
+def region_bam_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Prepared records written as one sorted BAM file per region that has any.
+    Records that BAM can't hold are written to ``<output>/unfit``, the files to
+    ``<output>/regions``. Returns the records read back."""
+    out = output or fresh_output(spark, "region-bam")
+    refuse_existing(spark, out)
+    contigs, groups = load(spark, folder, "contigs"), load(spark, folder, "read_groups")
+    plan = plan_for(contigs, _target(spark, folder, None))
+    records = prepare_alignments(load(spark, folder, "alignments"), contigs, groups, plan, columns=[*PREPARED_COLUMNS, "tags"]).records
+    # The region of each record must not be found again for every step.
+    records = cut_lineage(records)
+    duplicates.release_cached()
+    write_table(write_bam(records, contigs, groups, f"{out}/regions", "region_id"), f"{out}/unfit")
+    region = F.regexp_extract("file", r"region_id=(\d+)\.bam$", 1).cast("int")
+    found = read_bam(spark, f"{out}/regions/*.bam").records
+    return found.select(region.alias("region_id"), *(c for c in found.columns if c != "file"))
+
+
 def merge_region_outputs(records: DataFrame, distinct: bool = False) -> DataFrame:
     """Region outputs merged back into one coordinate-sorted set ranked from
     1 by (contig_idx, pos); with ``distinct`` the copies routing made (and

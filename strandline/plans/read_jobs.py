@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandline.common import fresh_output, load
 from strandline.sinks.fastq import write_fastq
 from strandline.sinks.intervals import write_intervals as _write_intervals
 from strandline.sinks.sam import write_sam
-from strandline.sinks.text import write_table
+from strandline.sinks.text import write_beside, write_table
+from strandline.sources.bam import header_read_groups, read_bam
+from strandline.sources.dictionary import attach_index
 from strandline.sources.fastq import fastq_quarantine, ingest_fastq as _ingest_fastq
 from strandline.sources.sam import ingest_sam_text as _ingest_sam_text
 from strandline.sources.sam import sam_header_lines, sam_quarantine
@@ -152,3 +155,15 @@ def write_intervals(spark: SparkSession, folder: str, style: str = "bed", output
     """Capture targets exported as BED lines or a contig:start-end list."""
     t = load_targets(load(spark, folder, "targets"), load(spark, folder, "contigs"))
     return _write_intervals(t, output or fresh_output(spark, "intervals"), style)
+
+
+def ingest_bam(spark: SparkSession, path: str, contigs: DataFrame, output: str | None = None) -> DataFrame:
+    """Records of all BAM files that ``path`` names, with the index of their contig
+    in the dictionary ``contigs`` (null for other names). The files' own
+    dictionaries and read groups are written to ``<output>/dictionary`` and
+    ``<output>/read_groups``."""
+    found = read_bam(spark, path)
+    write_beside(found.headers.select("file", F.posexplode("contigs").alias("ref_id", "c")).select("file", "ref_id", "c.*"), output, "dictionary")
+    write_beside(header_read_groups(found.headers), output, "read_groups")
+    columns = ["name", "flag", "contig", "pos", "mapq", "cigar", "mate_contig", "mate_pos", "tlen", "seq", "qual", "read_group", "contig_idx", "tags"]
+    return attach_index(found.records, contigs, "contig", "contig_idx").select(*columns)
