@@ -53,6 +53,29 @@ def phred33_reads(reads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return qualities.fix_qualities(reads, enc, by="file"), qualities.fix_quality_rejects(reads, enc, by="file")
 
 
+def with_rejects(reads33: DataFrame, rejects: DataFrame) -> DataFrame:
+    """All valid reads, those that can't convert without their qualities. They
+    take part in pairing, so that their mates get the right flags, and leave
+    afterwards."""
+    return reads33.unionByName(rejects.select(*reads33.columns).withColumn("qual", F.lit(None).cast("string")))
+
+
+def aligned_run(spark: SparkSession, folder: str, group: str, out: str) -> DataFrame:
+    """Paired records of all valid reads, in read group ``group``. They are written
+    to ``<out>/aligned``, so that later steps never align again. Malformed and
+    unconvertible reads are written beside them."""
+    raw = load(spark, folder, "reads")
+    reads = ingest_fastq(raw)
+    cands = _searched(spark, folder, reads, f"{out}/candidates")
+    reads33, rejects = phred33_reads(reads)
+    write_table(rejects, f"{out}/quality_rejects")
+    write_table(fastq_quarantine(raw), f"{out}/fastq_quarantine")
+    recs = aligned_records(with_rejects(reads33, rejects), cands).where("qual is not null")
+    no_tags = F.array().cast("array<struct<tag:string,type:string,value:string>>")
+    write_table(recs.withColumns({"read_group": F.lit(group), "tags": no_tags}), f"{out}/aligned")
+    return spark.read.parquet(f"{out}/aligned")
+
+
 def fastq_to_region_alignments(
     spark: SparkSession,
     folder: str,
@@ -68,26 +91,13 @@ def fastq_to_region_alignments(
     rg.update(read_group or {})
     out = output or fresh_output(spark, "fastq-regions")
     refuse_existing(spark, out)
-    raw = load(spark, folder, "reads")
     contigs = load(spark, folder, "contigs")
-    reads = ingest_fastq(raw)
-    cands = _searched(spark, folder, reads, f"{out}/candidates")
-    reads33, rejects = phred33_reads(reads)
-    write_table(rejects, f"{out}/quality_rejects")
-    recs = aligned_records(reads33, cands).withColumn("read_group", F.lit(rg["id"])).withColumn(
-        "tags", F.array().cast("array<struct<tag:string,type:string,value:string>>")
-    )
-    # The aligned records are a stage boundary: written once, then every
-    # later step (encodings, preparation, counters) reads the table instead
-    # of re-running the alignment.
-    write_table(recs, f"{out}/aligned")
-    recs = spark.read.parquet(f"{out}/aligned")
+    recs = aligned_run(spark, folder, rg["id"], out)
     rg_table = read_group_row(spark, **rg)
     tgt = target if target is not None else pipelines._target(spark, folder, None)
     plan = pipelines.plan_for(contigs, int(tgt))
     prep = pipelines.prepare_alignments(recs, contigs, rg_table, plan, keep_split)
     written = pipelines.write_prepared(prep, contigs, rg_table, out, fresh=False)
-    write_table(fastq_quarantine(raw), f"{out}/fastq_quarantine")
     write_table(rg_table, f"{out}/read_groups")
     return written.select(*pipelines.PREPARED_COLUMNS)
 
