@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.common import fresh_output, load
-from strandline.operators import counts, variants
+from strandline.operators import coding, counts, variants
 from strandline.sinks.text import write_lines, write_table
 from strandline.sources.counts import parse_count_lines as _parse_count_lines
 from strandline.sources.counts import skipped_count_lines
 from strandline.sources.fastq import ingest_fastq
-from strandline.sources.gene_models import load_gene_models
+from strandline.sources.gene_models import load_coding_lines, load_gene_models
 from strandline.sources.junctions import load_junctions
 
 _ALT = "array_to_string(alt, ',')"
@@ -89,20 +89,10 @@ def merge_variants(spark: SparkSession, folder: str, report_all: bool = False) -
 VCF_COLUMNS = ["contig", "pos", "id", "ref", "alt", "qual", "filter", "info", "format", "samples", "shard"]
 
 
-def vcf_header(contigs: DataFrame) -> DataFrame:
-    """Header lines (``line_no, line``) for a combined call set: file
-    format, one ``##contig`` line per dictionary entry and the column line."""
-    fixed = contigs.sparkSession.createDataFrame(
-        [(0, "##fileformat=VCFv4.2")], "line_no long, line string"
-    )
-    sq = contigs.select(
-        (F.col("contig_idx") + 1).cast("long").alias("line_no"),
-        F.format_string("##contig=<ID=%s,length=%d>", "contig", "length").alias("line"),
-    )
-    cols = contigs.sparkSession.createDataFrame(
-        [(1 << 40, "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tSAMPLE")], "line_no long, line string"
-    )
-    return fixed.unionByName(sq).unionByName(cols)
+def first_header(headers: DataFrame) -> DataFrame:
+    """Header lines (``line_no, line``) of the first shard, as they are."""
+    first = headers.agg(F.min("shard").alias("shard"))
+    return headers.join(F.broadcast(first), "shard").select("line_no", "line")
 
 
 def vcf_line(df: DataFrame) -> F.Column:
@@ -120,15 +110,15 @@ def vcf_line(df: DataFrame) -> F.Column:
 
 def combine_variant_shards(spark: SparkSession, folder: str, report_all: bool = False, output: str | None = None) -> DataFrame:
     """Combine VCF call shards into one sorted call set (best call per locus
-    unless ``report_all``), write it as VCF text in sorted parts under one
-    header, and return the chosen rows."""
+    unless ``report_all``), write it as VCF text in sorted parts under the
+    first shard's header, and return the chosen rows."""
     contigs = load(spark, folder, "contigs")
     calls = load(spark, folder, "variant_calls")
     chosen = calls.dropDuplicates() if report_all else variants.best_variants(calls)
     ranked = variants.sort_variants(chosen, contigs)
     out = output or fresh_output(spark, "combined-calls")
     body = ranked.select((F.col("rank") + (1 << 41)).alias("line_no"), vcf_line(ranked).alias("line"))
-    write_lines(vcf_header(contigs).unionByName(body), out)
+    write_lines(first_header(load(spark, folder, "variant_headers")).unionByName(body), out)
     return ranked.select(*VCF_COLUMNS)
 
 
@@ -162,6 +152,62 @@ def annotate_variants(spark: SparkSession, folder: str) -> DataFrame:
     return variants.annotate_variants(calls, load(spark, folder, "known_sites"), exons)
 
 
+# Every coding base is a row here, numbered along its transcript.
+CODING_EFFECTS_SQL = rf"""
+WITH code AS (
+  SELECT a || b || c AS codon,
+         'FFLLSSSSYY**CC*WLLLLPPPPHHQQRRRRIIIMTTTTNNKKSSRRVVVVAAAADDEEGGGG'[16 * strpos('TCAG', a) + 4 * strpos('TCAG', b) + strpos('TCAG', c) - 20] AS aa
+  FROM unnest(['T', 'C', 'A', 'G']) x(a), unnest(['T', 'C', 'A', 'G']) y(b), unnest(['T', 'C', 'A', 'G']) z(c)),
+calls AS (
+  SELECT DISTINCT contig, pos, ref, upper(unnest(alt)) AS alt FROM ({BEST_VARIANTS_SQL})),
+cds AS (
+  SELECT *, regexp_extract(attributes, '(?:^|;)\s*gene_id\s+"([^"]*)"', 1) AS gene_id,
+         regexp_extract(attributes, '(?:^|;)\s*transcript_id\s+"([^"]*)"', 1) AS transcript_id
+  FROM gene_models WHERE feature_type = 'CDS'),
+frames AS (
+  SELECT contig, strand, gene_id, transcript_id,
+         first(coalesce(frame, 0) ORDER BY CASE strand WHEN '-' THEN -"end" ELSE start END, line_no) AS frame
+  FROM cds GROUP BY ALL),
+places AS (
+  SELECT DISTINCT contig, strand, gene_id, transcript_id, unnest(range(start, "end" + 1)) AS at FROM cds),
+bases AS (
+  SELECT p.*, f.frame, translate(upper(g.seq[p.at - g.start + 1]), CASE p.strand WHEN '-' THEN 'ACGT' ELSE '' END, CASE p.strand WHEN '-' THEN 'TGCA' ELSE '' END) AS base,
+         row_number() OVER (PARTITION BY p.contig, p.strand, p.gene_id, p.transcript_id ORDER BY CASE p.strand WHEN '-' THEN -p.at ELSE p.at END) - 1 - f.frame AS n
+  FROM places p JOIN frames f USING (contig, strand, gene_id, transcript_id)
+  JOIN (SELECT DISTINCT contig, start, seq FROM genome) g ON g.contig = p.contig AND p.at BETWEEN g.start AND g.start + length(g.seq) - 1),
+codons AS (
+  SELECT contig, strand, gene_id, transcript_id, n // 3 AS codon_no, string_agg(base, '' ORDER BY n) AS codon
+  FROM bases WHERE n >= 0 GROUP BY ALL),
+met AS (
+  SELECT DISTINCT v.*, b.gene_id, b.transcript_id, b.strand,
+         CASE WHEN length(v.ref) = 1 THEN b.n END AS n
+  FROM calls v JOIN bases b ON b.contig = v.contig AND b.at BETWEEN v.pos AND v.pos + length(v.ref) - 1),
+changed AS (
+  SELECT m.*, c.codon,
+         c.codon[1 : m.n % 3] || CASE m.strand WHEN '-' THEN translate(m.alt, 'ACGT', 'TGCA') ELSE m.alt END || c.codon[m.n % 3 + 2 : 3] AS new_codon,
+         length(m.ref) = 1 AND length(m.alt) = 1 AS single,
+         regexp_full_match(upper(m.ref), '[ACGT]+') AND regexp_full_match(m.alt, '[ACGT]+') AS clean
+  FROM met m LEFT JOIN codons c ON c.contig = m.contig AND c.strand = m.strand AND c.gene_id = m.gene_id
+   AND c.transcript_id = m.transcript_id AND m.n >= 0 AND c.codon_no = m.n // 3),
+judged AS (
+  SELECT x.*, CASE WHEN single AND clean THEN r.aa END AS ref_aa, CASE WHEN single AND clean AND r.aa IS NOT NULL THEN a.aa END AS alt_aa
+  FROM changed x LEFT JOIN code r ON r.codon = x.codon LEFT JOIN code a ON a.codon = x.new_codon)
+SELECT contig, pos, ref, alt, gene_id, transcript_id, strand, ref_aa, alt_aa,
+       CASE WHEN NOT clean OR (single AND ref_aa IS NULL) THEN 'unknown'
+            WHEN NOT single THEN CASE WHEN (length(alt) - length(ref)) % 3 <> 0 THEN 'frameshift' ELSE 'inframe' END
+            WHEN ref_aa = alt_aa THEN 'synonymous' WHEN alt_aa = '*' THEN 'stop_gained'
+            WHEN ref_aa = '*' THEN 'stop_lost' ELSE 'missense' END AS effect
+FROM judged
+"""
+
+
+def coding_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What the best call per locus does to the proteins of the transcripts that
+    it touches."""
+    calls = variants.best_variants(load(spark, folder, "variant_calls")).select("contig", "pos", "ref", "alt")
+    return coding.coding_effects(calls, load_coding_lines(load(spark, folder, "gene_models")), load(spark, folder, "genome"))
+
+
 def parse_count_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Count-file lines parsed into (shard, line, feature, count)."""
     return _parse_count_lines(load(spark, folder, "count_lines"))

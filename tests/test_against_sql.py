@@ -30,6 +30,7 @@ CASES = [
     (shard_jobs.combine_count_shards, shard_jobs.COMBINE_COUNT_SHARDS_SQL),
     (shard_jobs.merge_junctions, shard_jobs.MERGE_JUNCTIONS_SQL),
     (shard_jobs.annotate_variants, shard_jobs.ANNOTATE_VARIANTS_SQL),
+    (shard_jobs.coding_effects, shard_jobs.CODING_EFFECTS_SQL),
     (read_jobs.ingest_fastq, read_jobs.INGEST_FASTQ_SQL),
     (read_jobs.write_intervals, read_jobs.WRITE_INTERVALS_SQL),
     (record_jobs.fix_qualities, record_jobs.FIX_QUALITIES_SQL),
