@@ -120,6 +120,37 @@ def test_pages_drop_marked_paragraphs_items_and_cells():
     assert pages.main_text("<article>Text</article><div class='related'><article>Other</article></div>") == "Text"
 
 
+@pytest.mark.parametrize("tag", ['<p class="a"">', "<p title=don't>", '<p "x" class = a>', "<p title='>'>", '<p data-a="1"data-b=">">'])
+def test_pages_read_attributes_as_browsers_do(tag):
+    assert pages.main_text(f"<article>{tag}Hello</p><p>it's \"there\"</p></article>") == 'Hello\n\nit\'s "there"'
+
+
+def test_pages_with_open_quotes_and_tags():
+    assert pages.main_text('<p class="a>Hello</p><p>there') == "Hello\n\nthere"
+    assert pages.main_text("1 < 2 <p>Hello <b") == "1 < 2\n\nHello"
+
+
+def test_pages_drop_what_a_host_repeats(spark):
+    page = '<body><div class="x"><p>Our shop is great</p></div><div><p>Text {}</p><p>Often said</p>{}</div></body>'
+    rows = [(i, f"https://A.org/{i}", page.format(i, "<p>Half</p>" if i % 2 else "")) for i in range(8)]
+    rows += [(8, "http://a.org:80/8", "<article><p>Our shop is great</p></article>"), (9, "http://b.org", page.format(9, "")), (10, None, page.format(9, ""))]
+    rows += [(11 + i, "http://copies.org/", page.format(1, "")) for i in range(9)]
+    got = {r.page_id: r.text for r in pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(8)] == [f"Text {i}" + "\n\nHalf" * (i % 2) for i in range(8)]
+    assert got[8] == "Our shop is great" and got[9] == got[10] == "Our shop is great\n\nText 9\n\nOften said"
+    assert {got[11 + i] for i in range(9)} == {"Our shop is great\n\nText 1\n\nOften said"}
+
+
+@pytest.mark.parametrize("inside", ['<span class="ad">Buy <b>now</b></span>', "<button>Share</button>", '<span class="ad"><div>Buy<p>now</div></span>', '<a id=share><a>x</a>y</a>'])
+def test_marked_elements_do_not_split_a_paragraph(inside):
+    assert pages.main_text(f"<article><p>Alpha {inside} beta <i>gamma</i></p>Delta</article>") == "Alpha beta gamma\n\nDelta"
+
+
+@pytest.mark.parametrize("name", ["post-comments", "newsletter-signup", "adsbygoogle", "cookie-consent-overlay", "user_comments", "article-share-buttons"])
+def test_pages_drop_compound_marks(name):
+    assert pages.main_text(f'<article><p>Text</p><div class="x {name}">Other</div></article>') == "Text"
+
+
 def test_near_duplicates(docs):
     def shingles(t):
         w = (t or "").lower().encode().split()
