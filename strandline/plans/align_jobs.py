@@ -15,35 +15,34 @@ from strandline.sources.fastq import fastq_quarantine, ingest_fastq
 from strandline.sources.read_groups import parse_read_groups, read_group_row
 
 
-def _search(spark, folder, reads, max_mismatches=align.DEFAULT_MISMATCHES):
-    idx = align.SeedIndex(load(spark, folder, "genome"), load(spark, folder, "contigs"), reads, max_mismatches)
-    return align.candidates(reads, idx)
-
-
 def _searched(spark, folder, reads, path):
-    """Candidates written to ``path`` and read back: pairing needs them three
-    times, and the search is by far the dearest step."""
-    write_table(_search(spark, folder, reads), path)
-    return spark.read.parquet(path)
+    """Candidates, written to ``path`` and read back, and the tallies of short reads:
+    pairing needs the candidates three times, and the search is by far the dearest
+    step."""
+    idx = align.SeedIndex(load(spark, folder, "genome"), load(spark, folder, "contigs"), reads)
+    write_table(align.candidates(reads, idx), path)
+    return spark.read.parquet(path), align.short_tallies(reads, idx)
 
 
 def align_reads(spark: SparkSession, folder: str, max_mismatches: int = align.DEFAULT_MISMATCHES) -> DataFrame:
     """Best ungapped placement of every valid read."""
     reads = ingest_fastq(load(spark, folder, "reads"))
-    best = align.best_placements(reads, _search(spark, folder, reads, max_mismatches))
+    best = align.align_reads(reads, load(spark, folder, "genome"), load(spark, folder, "contigs"), max_mismatches)
     return best.select("file", "ordinal", "name", "mate", "contig", "pos", "reverse", "mismatches", "mapq", "cigar")
 
 
-def aligned_records(reads: DataFrame, cands: DataFrame, max_insert: int = pairing.DEFAULT_MAX_INSERT) -> DataFrame:
-    """SAM-style records of typed reads from their candidates."""
-    return pairing.pair_alignments(align.best_placements(reads, cands), cands, max_insert)
+def aligned_records(reads: DataFrame, cands: DataFrame, short: DataFrame | None = None, max_insert: int = pairing.DEFAULT_MAX_INSERT) -> DataFrame:
+    """SAM-style records of typed reads from their candidates. Reads in ``short``
+    (see :func:`strandline.operators.align.short_tallies`) keep their own best place,
+    wherever their mate is."""
+    return pairing.pair_alignments(align.best_placements(reads, cands, short), cands, max_insert)
 
 
 def pair_alignments(spark: SparkSession, folder: str, max_insert: int = pairing.DEFAULT_MAX_INSERT) -> DataFrame:
     """Mate-consistent placements with SAM flags and mate fields."""
     reads = ingest_fastq(load(spark, folder, "reads"))
-    cands = _searched(spark, folder, reads, fresh_output(spark, "candidates"))
-    return aligned_records(reads, cands, max_insert).select(*pairing.ALIGNED_COLUMNS)
+    found = _searched(spark, folder, reads, fresh_output(spark, "candidates"))
+    return aligned_records(reads, *found, max_insert).select(*pairing.ALIGNED_COLUMNS)
 
 
 def phred33_reads(reads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,11 +65,11 @@ def aligned_run(spark: SparkSession, folder: str, group: str, out: str) -> DataF
     unconvertible reads are written beside them."""
     raw = load(spark, folder, "reads")
     reads = ingest_fastq(raw)
-    cands = _searched(spark, folder, reads, f"{out}/candidates")
+    found = _searched(spark, folder, reads, f"{out}/candidates")
     reads33, rejects = phred33_reads(reads)
     write_table(rejects, f"{out}/quality_rejects")
     write_table(fastq_quarantine(raw), f"{out}/fastq_quarantine")
-    recs = aligned_records(with_rejects(reads33, rejects), cands).where("qual is not null")
+    recs = aligned_records(with_rejects(reads33, rejects), *found).where("qual is not null")
     no_tags = F.array().cast("array<struct<tag:string,type:string,value:string>>")
     write_table(recs.withColumns({"read_group": F.lit(group), "tags": no_tags}), f"{out}/aligned")
     return spark.read.parquet(f"{out}/aligned")
@@ -120,7 +119,7 @@ def single_end_to_regions(
     rg_table = read_group_row(spark, **(read_group or {}))
     group = rg_table.first()["id"]
     reads, rejects = phred33_reads(ingest_fastq(raw))
-    placed = align.best_placements(reads, _search(spark, folder, reads))
+    placed = align.align_reads(reads, load(spark, folder, "genome"), contigs)
     write_table(pairing.single_alignments(placed).withColumn("read_group", F.lit(group)), f"{out}/aligned")
     recs = spark.read.parquet(f"{out}/aligned")
     plan = pipelines.plan_for(contigs, pipelines._target(spark, folder, target))
@@ -150,8 +149,8 @@ def align_only_routed(
     refuse_existing(spark, out)
     contigs = load(spark, folder, "contigs")
     reads = ingest_fastq(load(spark, folder, "reads"))
-    cands = _searched(spark, folder, reads, f"{out}/candidates")
-    write_table(aligned_records(reads, cands), f"{out}/aligned")
+    found = _searched(spark, folder, reads, f"{out}/candidates")
+    write_table(aligned_records(reads, *found), f"{out}/aligned")
     recs = spark.read.parquet(f"{out}/aligned")
     tgt = target if target is not None else pipelines._target(spark, folder, None)
     plan = regions.tile_genome(contigs, int(tgt))
