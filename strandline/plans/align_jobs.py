@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.common import fresh_output, load, refuse_existing
-from strandline.operators import align, duplicates, filters, pairing, qualities, regions, stats
+from strandline.common import cut_lineage, fresh_output, load, refuse_existing
+from strandline.operators import align, duplicates, filters, gapped, pairing, qualities, regions, stats
 from strandline.plans import pipelines
 from strandline.sinks.text import write_table
 from strandline.sources.dictionary import attach_index
@@ -31,6 +31,19 @@ def align_reads(spark: SparkSession, folder: str, max_mismatches: int = align.DE
     return best.select("file", "ordinal", "name", "mate", "contig", "pos", "reverse", "mismatches", "mapq", "cigar")
 
 
+def align_gapped(spark: SparkSession, folder: str, max_loss: int = gapped.DEFAULT_LOSS) -> DataFrame:
+    """Place every valid read: without gaps where that is possible, else with short
+    insertions and deletions."""
+    reads = ingest_fastq(load(spark, folder, "reads"))
+    genome, contigs = load(spark, folder, "genome"), load(spark, folder, "contigs")
+    best = cut_lineage(align.align_reads(reads, genome, contigs))
+    columns = ["contig", "pos", "reverse", "mapq", "cigar"]
+    rest = best.where("pos is null").select(*reads.columns)
+    found = gapped.align_gapped(rest, genome, contigs, max_loss).select("file", "ordinal", F.struct(*columns).alias("gapped"))
+    out = best.join(found, ["file", "ordinal"], "left")
+    return out.select("file", "ordinal", "name", "mate", *(F.coalesce(F.col(f"gapped.{c}"), c).alias(c) for c in columns))
+
+
 def aligned_records(reads: DataFrame, cands: DataFrame, short: DataFrame | None = None, max_insert: int = pairing.DEFAULT_MAX_INSERT) -> DataFrame:
     """SAM-style records of typed reads from their candidates. Reads in ``short``
     (see :func:`strandline.operators.align.short_tallies`) keep their own best place,
