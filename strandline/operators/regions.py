@@ -100,11 +100,13 @@ def regions_from_targets(targets: DataFrame, contigs: DataFrame, overlap: int =
     d = dictionary(contigs)
     t = targets.join(d, "contig", "inner").select("line_no", "contig", "contig_idx", "length", (F.col("end") + 1).alias("e"))
     by_contig = Window.partitionBy("contig_idx").orderBy("e", "line_no")
-    all_order = Window.orderBy("contig_idx", "e", "line_no")
+    # One row per contig: how many lines those before it have.
+    before = F.sum("lines").over(Window.orderBy("contig_idx").rowsBetween(Window.unboundedPreceding, -1))
+    counts = t.groupBy("contig_idx").agg(F.count(F.lit(1)).alias("lines")).select("contig_idx", F.coalesce(before, F.lit(0)).alias("before"))
     prev_e = F.lag("e").over(by_contig)
     is_last = F.lead("e").over(by_contig).isNull()
-    return t.select(
-        (F.row_number().over(all_order) - 1).cast("int").alias("region_id"),
+    return t.join(small(counts), "contig_idx").select(
+        (F.col("before") + F.row_number().over(by_contig) - 1).cast("int").alias("region_id"),
         "contig",
         F.when(prev_e.isNull(), F.lit(0).cast("long")).otherwise(prev_e - overlap).alias("start"),
         F.when(is_last, F.col("length")).otherwise(F.col("e")).alias("end"),

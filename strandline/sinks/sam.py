@@ -2,39 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.common import refuse_existing
 from strandline.operators.ranking import rank_within
+from strandline.sinks.text import write_lines
 from strandline.sources.dictionary import attach_index, dictionary
 
-# Largest header (lines) prepended to every part; headers hold one line per
-# contig and read group, far below this.
-HEADER_LINE_LIMIT = 1_000_000
-
 
 def sam_header(contigs: DataFrame, read_groups: DataFrame | None) -> DataFrame:
-    """``line_no, line``: ``@HD``, one ``@SQ`` per contig in dictionary order,
-    then the read groups' ``@RG`` lines."""
+    """``line_no, line`` from 1: ``@HD``, one ``@SQ`` per contig in dictionary order,
+    then the read groups' ``@RG`` lines by id."""
     spark = contigs.sparkSession
-    hd = spark.createDataFrame([(0, "@HD\tVN:1.6")], "line_no long, line string")
-    sq = dictionary(contigs).select(
-        (F.col("contig_idx") + 1).cast("long").alias("line_no"),
-        F.concat(F.lit("@SQ\tSN:"), F.col("contig"), F.lit("\tLN:"), F.col("length").cast("string")).alias("line"),
-    )
-    out = hd.unionByName(sq)
+    order = ["kind", "contig_idx", "id", "line"]
+    out = spark.createDataFrame([(0, 0, "", "@HD\tVN:1.6")], "kind int, contig_idx int, id string, line string")
+    sq = F.concat(F.lit("@SQ\tSN:"), F.col("contig"), F.lit("\tLN:"), F.col("length").cast("string"))
+    out = out.union(dictionary(contigs).select(F.lit(1), "contig_idx", F.lit(""), sq))
     if read_groups is not None:
-        rg = read_groups.select(
-            (F.lit(1 << 32) + F.row_number().over(_by_id())).cast("long").alias("line_no"),
-            F.col("header_line").alias("line"),
-        )
-        out = out.unionByName(rg)
-    return out
-
-
-def _by_id():
-    return Window.orderBy("id")
+        out = out.union(read_groups.select(F.lit(2), F.lit(0), "id", "header_line"))
+    return rank_within(out, [], order, "line_no").select("line_no", "line")
 
 
 def sam_line() -> F.Column:
@@ -76,35 +63,13 @@ def sam_lines(aln: DataFrame, contigs: DataFrame, read_groups: DataFrame | None)
         [F.col("_sam_idx").asc_nulls_last(), F.col("pos").asc_nulls_last(), "name", "flag", "line"],
     )
     body = ranked.select((F.col("rank") + n_header).alias("line_no"), "line")
-    ordered_header = header.select(
-        F.row_number().over(_order_by_line()).cast("long").alias("line_no"), "line"
-    )
-    return ordered_header.unionByName(body)
-
-
-def _order_by_line():
-    return Window.orderBy("line_no")
+    return header.unionByName(body)
 
 
 def write_sam(aln: DataFrame, contigs: DataFrame, read_groups: DataFrame | None, path: str) -> DataFrame:
-    """Write SAM text parts, each a complete SAM file: the header lines come
-    first in every part, followed by that part's records in sorted order.
-    Returns the logical line table."""
-    spark = aln.sparkSession
-    refuse_existing(spark, path)
+    """Write one SAM file as text parts: their lines, in the order of the parts' names,
+    are the header and then the sorted records. Returns the lines as a table."""
+    refuse_existing(aln.sparkSession, path)
     lines = sam_lines(aln, contigs, read_groups)
-    header = [r["line"] for r in sam_header(contigs, read_groups).orderBy("line_no").limit(HEADER_LINE_LIMIT + 1).collect()]
-    if len(header) > HEADER_LINE_LIMIT:
-        raise ValueError("SAM header too large to prepend to every part")
-    n_header = len(header)
-    body = lines.filter(F.col("line_no") > n_header).orderBy("line_no").select("line")
-
-    def prepend(batches):
-        import pandas as pd
-
-        yield pd.DataFrame({"line": header})
-        for b in batches:
-            yield b
-
-    body.mapInPandas(prepend, "line string").write.text(path)
+    write_lines(lines, path)
     return lines

@@ -81,3 +81,17 @@ def test_bed_and_dict_text(spark):
     )
     assert sorted(tuple(r) for r in read_dict_lines(d).collect()) == [(0, "chr1", 1000), (1, "chr2", 500)]
 
+
+
+def test_sam_parts_are_one_file(spark, tmp_path):
+    """Header lines come once, before all records (rows made up for the test)."""
+    from strandline.sinks.sam import write_sam
+    from tests.builders import aln, contigs
+
+    records = aln(spark, [{"name": f"r{i:02}", "flag": 0, "contig": "b" if i % 2 else "a", "pos": 50 - i, "cigar": "100M"} for i in range(40)])
+    groups = spark.createDataFrame([("y", "@RG\tID:y"), ("x", "@RG\tID:x")], "id string, header_line string")
+    write_sam(records, contigs(spark, [("a", 500), ("b", 400)]), groups, f"{tmp_path}/sam")
+    lines = [x for part in sorted((tmp_path / "sam").glob("part-*")) for x in part.read_text().splitlines()]
+    assert lines[:5] == ["@HD\tVN:1.6", "@SQ\tSN:a\tLN:500", "@SQ\tSN:b\tLN:400", "@RG\tID:x", "@RG\tID:y"]
+    places = [(x.split("\t")[2], int(x.split("\t")[3])) for x in lines[5:]]
+    assert len(places) == 40 and places == sorted(places)
