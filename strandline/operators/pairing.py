@@ -6,6 +6,11 @@ pairs are found with a binned self-join: both mates' candidates are keyed by
 (fragment, contig, position div max_insert) and each mate-1 candidate meets
 mate-2 candidates of its own and the two neighbouring bins only, so repeats
 never produce all pairs of a fragment's candidates.
+
+Most fragments need no more than the nearest placements of their mates. If two of
+these form a proper pair, no other pair can have fewer mismatches, and every pair with
+as few is made of nearest placements too. Only the other fragments are searched for
+all candidates.
 """
 
 from __future__ import annotations
@@ -13,7 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strandline.common import fresh_output
 from strandline.functions.sequence import reverse_complement
+from strandline.operators import align
+from strandline.sinks.text import write_table
 
 DEFAULT_MAX_INSERT = 1000
 
@@ -55,12 +63,41 @@ def proper_placements(cands: DataFrame, max_insert: int = DEFAULT_MAX_INSERT) ->
     return best.select("file", "frag", F.col("b.pl").alias("pl"), (F.col("b.n") == 1).alias("unique"))
 
 
+def search_pairs(reads: DataFrame, idx: align.SeedIndex, max_insert: int = DEFAULT_MAX_INSERT) -> tuple[DataFrame, DataFrame]:
+    """The nearest placements of all reads (see :func:`strandline.operators.align.nearest`)
+    and the best proper placement of every fragment that has one."""
+    spark = reads.sparkSession
+    near = align.nearest(reads, idx)
+    out = fresh_output(spark, "pairs")
+    write_table(proper_placements(near, max_insert), f"{out}/near")
+    pairs = spark.read.parquet(f"{out}/near")
+    frag = ["file", "frag"]
+    fewest = [F.min(F.when(F.col("mate") == m, F.col("mismatches"))) for m in (1, 2)]
+    both = near.groupBy("file", F.floor(F.col("ordinal") / 2).alias("frag")).agg((fewest[0] + fewest[1]).alias("fewest"), F.min("complete").alias("complete"))
+    # A pair may hold a worse placement of the mate whose candidates are all known.
+    settled = F.coalesce(F.col("pl.m1") + F.col("pl.m2") == F.col("fewest"), F.lit(False))
+    unsettled = both.filter("fewest is not null and not complete").join(pairs.hint("merge"), frag, "left").filter(~settled)
+    write_table(unsettled.select(*frag), f"{out}/unsettled")
+    unsettled = spark.read.parquet(f"{out}/unsettled").hint("merge")
+    rest = reads.withColumn("frag", F.floor(F.col("ordinal") / 2)).join(unsettled, frag, "left_semi")
+    write_table(rest.select("file", "ordinal", "name", "mate", "seq"), f"{out}/rest")
+    write_table(align.candidates(spark.read.parquet(f"{out}/rest"), idx), f"{out}/candidates")
+    more = proper_placements(spark.read.parquet(f"{out}/candidates"), max_insert)
+    pairs = pairs.join(unsettled, frag, "left_anti")
+    return near, pairs.unionByName(more)
+
+
 def pair_alignments(placed: DataFrame, cands: DataFrame, max_insert: int = DEFAULT_MAX_INSERT) -> DataFrame:
+    """:func:`paired_records` of reads whose candidates are all known."""
+    return paired_records(placed, proper_placements(cands, max_insert))
+
+
+def paired_records(placed: DataFrame, best: DataFrame) -> DataFrame:
     """SAM-style records for typed reads.
 
     ``placed`` is the best placement per read (see
-    :func:`strandline.operators.align.best_placements`), ``cands`` all
-    candidates. Paired mates take the best proper placement when there is
+    :func:`strandline.operators.align.best_placements`), ``best`` the best proper
+    placement per fragment. Paired mates take the best proper placement when there is
     one, else each keeps its own best. Flags carry 1, 64/128, 2 (proper),
     4/8 (unmapped self/mate) and 16/32 (reverse self/mate); mate fields
     mirror the other mate; ``tlen`` is the signed span when both mates are on
@@ -68,7 +105,6 @@ def pair_alignments(placed: DataFrame, cands: DataFrame, max_insert: int = DEFAU
     Reverse-strand records store the reverse-complemented sequence and the
     reversed qualities, as SAM does.
     """
-    best = proper_placements(cands, max_insert)
     p = placed.withColumn("frag", F.floor(F.col("ordinal") / 2)).join(best.hint("merge"), ["file", "frag"], "left")
     is_pair = F.col("mate").isin(1, 2)
     use_proper = is_pair & F.col("pl").isNotNull()
