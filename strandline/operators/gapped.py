@@ -5,6 +5,9 @@ A seed of 20 exact bases says where a read may lie. Seeds of one read that lie c
 together share one window of the genome, in which a banded dynamic program aligns the
 whole read. Each Arrow batch of windows is computed at once, one read base after the
 other; only placements within the limit are traced back to a CIGAR.
+
+Most windows of a read from a repeat differ too much from it. A count of the read's short
+words that the window lacks shows this at a small part of the program's cost.
 """
 
 from __future__ import annotations
@@ -24,8 +27,11 @@ SEED = Layout(1, 20)
 # scores -4, a gap -6 and each base of a gap -1.
 MISMATCH, GAP, INSERTED_BASE, DELETED_BASE = 5, 6, 2, 1
 NEVER = 1 << 29
-# Cells of the dynamic program held for tracing back (one byte each).
-CELLS = 1 << 25
+# Cells of the dynamic program held for tracing back (one byte each). What one step of it
+# reads and writes should stay in a processor's cache.
+CELLS = 1 << 22
+# Bases of the words that tell whether a window can hold a read.
+WORD = 8
 # What led to a cell: an insertion, a deletion, and whether these began there.
 _INSERTED, _DELETED, _LONGER_INSERTION, _LONGER_DELETION = 1, 2, 4, 8
 
@@ -91,6 +97,20 @@ def place_in_windows(reads: np.ndarray, windows: np.ndarray, limit: int) -> list
     return [(int(c), *_trace(steps[:, j], int(ends[j]))) if c <= limit else None for j, c in enumerate(costs)]
 
 
+def least_losses(reads: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """A bound that no placement of a read in its window can undercut, for the arrays of
+    :func:`place_in_windows`. A word of the read that the window doesn't hold where it may
+    lie costs a mismatch or a part of a gap, and neither is cheaper than a mismatch."""
+    n, length = reads.shape
+    width = windows.shape[1] - length + 1
+    missing = np.zeros(n, np.int32)
+    for at in range(0, length - WORD + 1, WORD):
+        word = np.ascontiguousarray(reads[:, at : at + WORD]).view(np.uint64)
+        met = np.ndarray((n, width), np.uint64, windows, at, (windows.shape[1], 1))
+        missing += ~(met == word).any(axis=1)
+    return MISMATCH * missing
+
+
 def _place(limit: int, gap: int):
     @arrow_udf("struct<loss: int, offset: int, cigar: string>")
     def place(reads: pa.Array, windows: pa.Array, before: pa.Array) -> pa.Array:
@@ -102,12 +122,13 @@ def _place(limit: int, gap: int):
             by_length.setdefault(len(read), []).append(i)
         for length, rows in by_length.items():
             whole = length + 3 * gap - 1
+            bases = np.frombuffer("".join(reads[i] for i in rows).encode("ascii", "replace"), np.uint8).reshape(-1, length)
+            around = np.frombuffer(b"".join((bytes(before[i]) + windows[i]).ljust(whole, b"\0") for i in rows), np.uint8).reshape(-1, whole)
+            near = np.flatnonzero(least_losses(bases, around) <= limit)
             step = max(1, CELLS // (length * 3 * gap))
-            for part in (rows[a : a + step] for a in range(0, len(rows), step)):
-                bases = np.frombuffer("".join(reads[i] for i in part).encode("ascii", "replace"), np.uint8).reshape(-1, length)
-                around = b"".join((bytes(before[i]) + windows[i]).ljust(whole, b"\0") for i in part)
-                for i, x in zip(part, place_in_windows(bases, np.frombuffer(around, np.uint8).reshape(-1, whole), limit)):
-                    found[i] = x
+            for part in (near[a : a + step] for a in range(0, len(near), step)):
+                for i, x in zip(part, place_in_windows(bases[part], around[part], limit)):
+                    found[rows[i]] = x
         return pa.array([x and dict(zip(("loss", "offset", "cigar"), x)) for x in found], pa.struct([("loss", pa.int32()), ("offset", pa.int32()), ("cigar", pa.string())]))
 
     return place.asNondeterministic()

@@ -58,6 +58,20 @@ def test_windows_equal_the_whole_matrix():
         assert cost == cost_of(read, window, at, cigar) == whole_matrix(read, window)
 
 
+def test_unlike_windows_are_told_by_their_words():
+    rng = np.random.default_rng(3)
+    bases = np.frombuffer(b"ACGT", np.uint8)
+    windows = bases[rng.integers(0, 4, (200, 147))]
+    reads = windows[:, 16:116].copy()
+    reads[50:100, rng.integers(0, 100, 4)] = ord("N")
+    for i, at in enumerate(rng.integers(10, 90, 50)):
+        reads[i, at:] = windows[i, 16 + at + 3 : 119]
+    reads[150:] = bases[rng.integers(0, 4, (50, 100))]
+    bound = gapped.least_losses(reads, windows)
+    assert all(low <= found[0] for low, found in zip(bound, gapped.place_in_windows(reads, windows, 10**6), strict=True))
+    assert (bound[:150] <= gapped.DEFAULT_LOSS).all() and (bound[150:] > gapped.DEFAULT_LOSS).all()
+
+
 def test_reads_with_gaps_find_their_place(spark):
     rng = random.Random(11)
     genome = {name: "".join(rng.choice("ACGT") for _ in range(n)) for name, n in (("a", 5000), ("b", 2500))}
