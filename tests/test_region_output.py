@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from strandline.plans import pipelines
 from strandline.sinks import regions as region_sink
 from tests.builders import aln, contigs
 
@@ -52,3 +53,15 @@ def test_resume_writes_missing_regions_once(spark, tmp_path):
     assert got == want
     again = region_sink.resume_region_writes(routed, c, out, batches=2)
     assert again.count() == routed.count()
+
+
+def test_routed_records_are_written_without_a_copy_in_memory(spark, sf0001, monkeypatch):
+    kept, write = [], pipelines.region_sink.write_region_files
+
+    def watched(routed, *args, **options):
+        kept.append(routed.storageLevel.useMemory)
+        return write(routed, *args, **options)
+
+    monkeypatch.setattr(pipelines.region_sink, "write_region_files", watched)
+    assert pipelines.bam_to_region_alignments(spark, sf0001).count() > 0
+    assert kept == [False]

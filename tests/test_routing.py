@@ -24,3 +24,12 @@ def test_each_probe_takes_the_first_region_that_reaches_it(spark):
     df = spark.createDataFrame(records, "id int, contig string, pos long, mate_contig string, mate_pos long, seq string")
     routed = regions.route_pairs(df, spark.createDataFrame(plan, "region_id int, contig string, start long, end long"))
     assert sorted((r.id, r.region_id) for r in routed.collect()) == sorted(want)
+
+
+def test_equal_tiles_are_found_at_their_borders(spark):
+    contigs = spark.createDataFrame([(0, "c1", 10_007), (1, "c2", 4_001), (2, "c3", 90)], "contig_idx int, contig string, length long")
+    plan = regions.tile_genome(contigs, 40).collect()
+    probes = [(r.contig, at) for r in plan for at in (r.start - 1, r.start, r.end, r.end + 1)]
+    df = spark.createDataFrame([(i, c, at, None, None, None) for i, (c, at) in enumerate(probes)], "id int, contig string, pos long, mate_contig string, mate_pos long, seq string")
+    want = {(i, r.region_id) for i, (c, at) in enumerate(probes) for r in plan if r.contig == c and r.start <= at <= r.end}
+    assert sorted((r.id, r.region_id) for r in regions.route_pairs(df, regions.tile_genome(contigs, 40)).collect()) == sorted(want)
