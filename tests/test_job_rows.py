@@ -59,6 +59,13 @@ def test_aligned_run_and_its_merge(spark, folder):
     assert [(r["rank"], r["pos"]) for r in merged.orderBy("rank").collect()] == [(1, 50), (2, 200)]
 
 
+def test_merge_sorts_only_the_columns_asked_for(spark, folder):
+    rows = pipelines.bam_to_region_alignments(spark, folder, target=1)
+    merged = pipelines.merge_region_outputs(rows.union(rows), True, ["contig_idx", "pos"])
+    assert [tuple(r) for r in merged.orderBy("rank").select("rank", "contig_idx", "pos").collect()] == [(1, 0, 50), (2, 0, 200)]
+    assert merged.columns == ["contig_idx", "pos", "rank"]
+
+
 def test_mates_of_rejected_reads_keep_their_flags(spark, folder, tmp_path):
     rows = align_jobs.fastq_to_region_alignments(spark, folder, target=1, output=str(tmp_path / "run")).where("name in ('plain', 'bad', 'good')")
     got = [tuple(r) for r in rows.select("name", "flag", "pos", "mate_pos", "tlen", F.substring("qual", 1, 1)).orderBy("pos").collect()]
